@@ -22,8 +22,16 @@ WIDE = DecimalType(38, 10)
 # sum * rate keeps all 10 decimals.
 AMOUNT_SUM = DecimalType(22, 2)
 
-ONE_RATE = F.lit(1).cast(RATE)
-ZERO = F.lit(0).cast(MEASURE)
+
+
+def one_rate() -> Column:
+    """The rate 1, for roubles and currencies without rates."""
+    return F.lit(1).cast(RATE)
+
+
+def zero() -> Column:
+    """A zero mart measure."""
+    return F.lit(0).cast(MEASURE)
 
 
 def measure(col: Column) -> Column:

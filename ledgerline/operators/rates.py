@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
-from ledgerline.functions.money import ONE_RATE, RATE
+from ledgerline.functions.money import RATE, one_rate
 from ledgerline.sizing import broadcast_if_small
 
 OVERLAP_ERROR = "two different exchange-rate versions are in force for one currency and day"
@@ -122,14 +122,14 @@ class RateCalendar:
         )
         is_rated = F.col("_rc_rated").isNotNull()
         covered = F.col("_rc_cur").isNotNull()
-        gap_rate = ONE_RATE if gap == "one" else F.lit(None).cast(RATE)
-        null_cur_rate = ONE_RATE if null_currency == "one" else F.lit(None).cast(RATE)
+        gap_rate = one_rate() if gap == "one" else F.lit(None).cast(RATE)
+        null_cur_rate = one_rate() if null_currency == "one" else F.lit(None).cast(RATE)
         rate = (
             F.when(F.col(currency).isNull(), null_cur_rate)
             .when(F.col("_rc_versions") > 1, F.raise_error(F.lit(OVERLAP_ERROR)))
-            .when(covered, F.coalesce(F.col("_rc_rate"), ONE_RATE))
+            .when(covered, F.coalesce(F.col("_rc_rate"), one_rate()))
             .when(is_rated, gap_rate)
-            .otherwise(ONE_RATE)
+            .otherwise(one_rate())
         )
         if self.bounded:
             rate = F.when(

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
 from ledgerline.functions.ledger import is_rouble, ledger_prefix
-from ledgerline.functions.money import MEASURE, ZERO, measure
+from ledgerline.functions.money import MEASURE, measure, zero
 from ledgerline.schemas import REPORT_BUCKETS, REPORT_MART, REPORT_MEASURES
 from ledgerline.sizing import broadcast_if_small
 
@@ -97,13 +97,13 @@ def month_measures(
 def _bucket(m: str, bucket: str, rub: Column, foreign: Column) -> Column:
     native, rouble = (F.col(c) for c in MEASURE_SOURCES[m])
     if bucket == "total":
-        return measure(F.sum(F.coalesce(rouble, ZERO)))
+        return measure(F.sum(F.coalesce(rouble, zero())))
     value, member = (rouble, rub) if bucket == "rub" else (native, foreign)
     if m in BALANCE_MEASURES:
         # Non-members add 0; members without a value add nothing, so a bucket whose
         # members all lack a value is null.
-        return measure(F.sum(F.when(member, value).otherwise(ZERO)))
-    return measure(F.sum(F.when(member, F.coalesce(value, ZERO)).otherwise(ZERO)))
+        return measure(F.sum(F.when(member, value).otherwise(zero())))
+    return measure(F.sum(F.when(member, F.coalesce(value, zero())).otherwise(zero())))
 
 
 def form101(
@@ -138,7 +138,7 @@ def form101(
         "ledger_account",
         F.lit(None).cast("string").alias("characteristic"),
         F.inline(period_array),
-        *[ZERO.alias(f"{m}_{b}") for m in REPORT_MEASURES for b in REPORT_BUCKETS],
+        *[zero().alias(f"{m}_{b}") for m in REPORT_MEASURES for b in REPORT_BUCKETS],
     )
     return grouped.unionByName(empty).select(*report_columns())
 
@@ -172,15 +172,15 @@ def roll_forward_check(report: DataFrame) -> DataFrame:
     from ledgerline.functions.ledger import account_sign
 
     sign = account_sign(F.col("characteristic"))
-    moves = measure(F.coalesce(F.col("turn_deb"), ZERO) - F.coalesce(F.col("turn_cre"), ZERO))
+    moves = measure(F.coalesce(F.col("turn_deb"), zero()) - F.coalesce(F.col("turn_cre"), zero()))
     expected = measure(
-        F.coalesce(F.col("balance_in"), ZERO)
+        F.coalesce(F.col("balance_in"), zero())
         + F.when(sign == 1, moves).otherwise(-moves)
     )
     return rows.select(
         "from_date", *GROUP, "bucket", "balance_in", "turn_deb", "turn_cre", "balance_out",
         F.when(sign.isNotNull(), expected).alias("expected_out"),
-        F.when(sign.isNotNull(), expected == F.coalesce(F.col("balance_out"), ZERO)).alias("holds"),
+        F.when(sign.isNotNull(), expected == F.coalesce(F.col("balance_out"), zero())).alias("holds"),
     )
 
 
