@@ -24,16 +24,16 @@ def parse_date_text(text: Column) -> Column:
     """Parse text in one of DATE_LAYOUTS; null when no layout fits the whole text
     or the text names an impossible calendar date such as 31.06.2018.
 
-    The layout is checked by a regular expression, the value by parsing and
-    formatting back: a lenient parse that rolls 31.06 into 01.07 does not survive
-    the round trip.
+    Day-first text is rearranged to ISO order by position, parsed once, and kept
+    only if formatting the date back gives the same text: a lenient parse that
+    rolls 31.06 into 01.07 does not survive the round trip.
     """
-    result = F.lit(None).cast("date")
-    for regex, pattern in reversed(DATE_LAYOUTS):
-        parsed = F.try_to_date(text, F.lit(pattern))
-        exact = parsed.isNotNull() & (F.date_format(parsed, pattern) == text)
-        result = F.when(text.rlike(regex) & exact, parsed).otherwise(result)
-    return result
+    day_first = F.concat(F.substring(text, 7, 4), F.lit("-"), F.substring(text, 4, 2), F.lit("-"), F.substring(text, 1, 2))
+    iso = F.when(text.rlike(DATE_LAYOUTS[2][0]), text).when(
+        text.rlike(DATE_LAYOUTS[0][0]) | text.rlike(DATE_LAYOUTS[1][0]), day_first
+    )
+    parsed = F.try_to_date(iso, "yyyy-MM-dd")
+    return F.when(F.date_format(parsed, "yyyy-MM-dd") == iso, parsed)
 
 
 def month_start(day: Column) -> Column:

@@ -154,6 +154,13 @@ class VersionedTable:
 
     _write_folder = stage
 
+    def commit_staged(self, folder: str, note: str = "") -> None:
+        """Make a staged folder the whole content of an unpartitioned table."""
+        if self.partition is not None:
+            raise ValueError("commit_staged is for unpartitioned tables")
+        seq, _ = self._latest()
+        self._commit(seq, {ALL: [folder]}, note)
+
     def replace_parts(self, df: DataFrame, values: list, note: str = "") -> None:
         """Make ``df`` the whole content of the given partition values; values
         without rows in ``df`` become empty.  Other partitions are untouched."""

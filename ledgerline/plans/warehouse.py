@@ -28,7 +28,7 @@ class Warehouse:
         self.balance = VersionedTable(spark, f"{self.root}/dm/account_balance", BALANCE_MART.schema, "on_date")
         self.report = VersionedTable(spark, f"{self.root}/dm/f101_report", REPORT_MART.schema, "from_date")
         self.audit_log = VersionedTable(spark, f"{self.root}/logs/data_load_logs", AUDIT_LOG.schema)
-        self.quarantine = VersionedTable(spark, f"{self.root}/ds/quarantine", QUARANTINE.schema)
+        self.quarantine = VersionedTable(spark, f"{self.root}/ds/quarantine", QUARANTINE.schema, "extract")
 
     def detail(self, spec: TableSpec) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.root}/ds/{spec.name}", spec.schema)

@@ -181,7 +181,7 @@ AUDIT_LOG = TableSpec(
 
 QUARANTINE = TableSpec(
     "quarantine", "ds",
-    [("file_name", STR), ("line_no", BIG), ("reason", STR)],
+    [("extract", STR), ("file_name", STR), ("line_no", BIG), ("reason", STR)],
     key=["file_name", "line_no"],
 )
 
