@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import AMOUNT, MEASURE
-from ledgerline.operators import turnover as tov
 from ledgerline.operators.postings import distinct_postings
 from ledgerline.plans import half_year as hy
 from ledgerline.plans import jobs
@@ -116,12 +115,7 @@ def late_posting_recompute(spark: SparkSession, folder: str) -> DataFrame:
     if not affected:
         return wh.balance.read()
     combined = distinct_postings(t.postings().unionByName(new))
-    start = dt.datetime.now()
-    rows = tov.turnover_range(combined, t.balances(), t.exchange_rates(), affected[0], affected[-1]).where(
-        F.col("on_date").isin(affected)
-    )
-    wh.turnover.replace_parts(rows, affected, note="late postings")
-    wh.audit(start, "dm_account_turnover_f", f"Turnover rebuilt for {len(affected)} days with late postings")
+    jobs.replace_turnover_days(wh, combined, t.balances(), t.exchange_rates(), affected)
     return jobs.write_balances(spark, wh, t.accounts(), affected[0], hy.RANGE_END).unionByName(
         wh.balance.read().where(F.col("on_date").between(F.lit(hy.RANGE_START), F.lit(affected[0] - dt.timedelta(days=1))))
     )

@@ -146,3 +146,17 @@ def write_reports(
     for a, b in periods:
         wh.audit(start, "dm_f101_round_f", f"Form 101 written for {a} to {b}")
     return wh.report.read().where(F.col("from_date").isin([a for a, _ in periods]))
+
+
+def replace_turnover_days(
+    wh: Warehouse, postings: DataFrame, balances: DataFrame, rates: DataFrame, days: list
+) -> DataFrame:
+    """Recompute the turnover of the given days from the current postings and
+    replace exactly those days; a day without postings is left with no rows."""
+    days = sorted({as_date(d) for d in days})
+    if not days:
+        return wh.turnover.read()
+    rows = turnover_range(postings, balances, rates, days[0], days[-1]).where(F.col("on_date").isin(days))
+    with wh.step("dm_account_turnover_f", f"Turnover rebuilt for {len(days)} days from {days[0]}"):
+        wh.turnover.replace_parts(rows, days, note="replace days")
+    return wh.turnover.read()
