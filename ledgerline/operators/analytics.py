@@ -287,3 +287,71 @@ def approx_debit_quantiles(valued: DataFrame, accuracy: int = 10000) -> DataFram
         "month", "debit_ledger", "n",
         measure(F.col("q")[0]).alias("p50"), measure(F.col("q")[1]).alias("p99"),
     )
+
+
+# -- forecasting and scoring -------------------------------------------------------
+def ledger_balance_forecast(balances: DataFrame, mapping: DataFrame, history_from, target_day) -> DataFrame:
+    """Forecast each ledger account's rouble balance on ``target_day``.
+
+    The daily rouble balances of the member accounts are summed per ledger account
+    and day; a least-squares line through the days since ``history_from`` (built-in
+    regression aggregates, one pass, no per-group data on the driver) is extended to
+    the target day.
+    """
+    members = mapping.where(F.col("ledger_account").isNotNull()).select(
+        "account_rk", "chapter", "ledger_account"
+    ).distinct()
+    daily = (
+        balances.where(F.col("on_date") >= F.lit(as_date(history_from)))
+        .join(members, "account_rk")
+        .groupBy("chapter", "ledger_account", "on_date")
+        .agg(F.sum("balance_out_rub").alias("balance_rub"))
+    )
+    x = F.datediff(F.col("on_date"), F.lit(as_date(history_from))).cast("double")
+    y = F.col("balance_rub").cast("double")
+    fit = daily.groupBy("chapter", "ledger_account").agg(
+        F.regr_slope(y, x).alias("slope"),
+        F.regr_intercept(y, x).alias("intercept"),
+        F.max("on_date").alias("last_day"),
+        F.max_by("balance_rub", "on_date").alias("last_balance_rub"),
+        F.count(F.lit(1)).alias("days"),
+    )
+    target_x = float((as_date(target_day) - as_date(history_from)).days)
+    return fit.select(
+        "chapter", "ledger_account", "last_day", F.col("last_balance_rub").cast(WIDE).alias("last_balance_rub"),
+        F.col("slope").alias("trend_per_day"), "days",
+        F.lit(as_date(target_day)).alias("forecast_day"),
+        F.coalesce(F.col("intercept") + F.col("slope") * F.lit(target_x), F.col("last_balance_rub").cast("double"))
+        .alias("forecast_rub"),
+    )
+
+
+def posting_anomaly_scores(postings: DataFrame) -> DataFrame:
+    """Score each distinct posting by how unusual it is for its debit account.
+
+    ``amount_z`` is the distance of log10 of the debit amount from the account's
+    mean, in standard deviations; ``pair_rarity`` is -log10 of the share of the
+    account's postings that go to this credit account.  ``score`` adds the two.
+    Statistics are aggregates per account and per account pair; the per-account
+    table is joined back with a size-checked broadcast or, when large, a shuffle
+    join that AQE splits for hot accounts.
+    """
+    from ledgerline.sizing import broadcast_if_small
+
+    p = distinct_postings(postings)
+    mag = F.log10(F.greatest(F.abs(F.col("debet_amount").cast("double")), F.lit(0.01)))
+    stats = p.groupBy("debet_account_rk").agg(
+        F.avg(mag).alias("_mean"), F.stddev_pop(mag).alias("_std"), F.count(F.lit(1)).alias("_n")
+    )
+    pairs = p.groupBy("debet_account_rk", "credit_account_rk").agg(F.count(F.lit(1)).alias("_pair_n"))
+    scored = p.join(broadcast_if_small(stats), "debet_account_rk", "left").join(
+        pairs, ["debet_account_rk", "credit_account_rk"], "left"
+    )
+    z = F.when(F.col("_std") > 0, F.abs(mag - F.col("_mean")) / F.col("_std")).otherwise(F.lit(0.0))
+    rarity = -F.log10(F.col("_pair_n") / F.col("_n"))
+    return scored.select(
+        *POSTING_COLUMNS,
+        F.when(F.col("debet_amount").isNotNull(), z).alias("amount_z"),
+        rarity.alias("pair_rarity"),
+        (F.coalesce(F.when(F.col("debet_amount").isNotNull(), z), F.lit(0.0)) + rarity).alias("score"),
+    )

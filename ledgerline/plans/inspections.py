@@ -228,3 +228,23 @@ def audit_purge(spark: SparkSession, folder: str) -> DataFrame:
     table.overwrite(run_log, note="audit log")
     table.overwrite(audit.purge(table.read()), note="purge")
     return table.read()
+
+
+# -- forecasting and scoring -------------------------------------------------------
+FORECAST_HISTORY_FROM = dt.date(2018, 4, 1)
+FORECAST_DAY = dt.date(2018, 7, 31)
+
+
+def balance_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ledger account's rouble balance on 2018-07-31, extrapolated from the
+    trend of its daily balances over the last quarter of the half year."""
+    t = _t(spark, folder)
+    return an.ledger_balance_forecast(
+        hy.balance_rows(spark, t), dim.prefix_join(t.accounts(), t.ledger_accounts()),
+        FORECAST_HISTORY_FROM, FORECAST_DAY,
+    )
+
+
+def posting_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How unusual each posting's amount and counterparty are for its debit account."""
+    return an.posting_anomaly_scores(_t(spark, folder).postings())
