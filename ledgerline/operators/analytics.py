@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, month_start
 from ledgerline.functions.ledger import ledger_prefix
-from ledgerline.functions.money import RATE, WIDE, measure, valued
+from ledgerline.functions.money import AMOUNT_SUM, RATE, WIDE, measure, valued
 from ledgerline.operators.dimensions import resolve_versions
 from ledgerline.operators.postings import POSTING_COLUMNS, distinct_postings, posting_legs
 from ledgerline.operators.rates import RateCalendar
@@ -200,7 +200,9 @@ def fx_revaluation(balances: DataFrame, rates: DataFrame, days: list) -> DataFra
         cal.rated, "currency_rk", "left_semi"
     )
     rated = cal.apply(rows, "currency_rk", "on_date", gap="null")
-    revalued = (F.col("balance_out") * F.col("rate")).cast(WIDE)
+    # Native balances carry two decimals, so narrowing to the amount-sum type first
+    # keeps the product exact within 38 digits.
+    revalued = (F.col("balance_out").cast(AMOUNT_SUM) * F.col("rate")).cast(WIDE)
     return rated.select(
         "on_date",
         "account_rk",
