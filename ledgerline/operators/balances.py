@@ -45,19 +45,19 @@ def balance_accounts(accounts: DataFrame) -> DataFrame:
     passive, with its currency and sign.  Versions must agree on currency and type;
     a disagreement raises when the row is used."""
     typed = accounts.where(F.col("char_type").isin(ACTIVE, PASSIVE)).select(
-        "account_rk", "currency_rk", "char_type"
+        "account_rk", "currency_rk", account_sign(F.col("char_type")).alias("sign")
     ).distinct()
     grouped = typed.groupBy("account_rk").agg(
         F.count(F.lit(1)).alias("versions"),
         F.max("currency_rk").alias("currency_rk"),
-        F.max("char_type").alias("char_type"),
+        F.max("sign").alias("sign"),
     )
     return grouped.select(
         "account_rk",
         F.when(F.col("versions") > 1, F.raise_error(F.lit(VERSION_CONFLICT)))
         .otherwise(F.col("currency_rk"))
         .alias("currency_rk"),
-        account_sign(F.col("char_type")).alias("sign"),
+        "sign",
     )
 
 

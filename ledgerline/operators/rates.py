@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
 from ledgerline.functions.money import RATE, one_rate
-from ledgerline.sizing import broadcast_if_small
+from ledgerline.sizing import BROADCAST_ROW_LIMIT, broadcast_if_small
 
 OVERLAP_ERROR = "two different exchange-rate versions are in force for one currency and day"
 WINDOW_ERROR = "a rate was requested for a day outside the calendar window"
@@ -63,7 +63,15 @@ class RateCalendar:
     def __init__(self, rates: DataFrame, lo=None, hi=None):
         versions = distinct_versions(rates)
         self.rated = versions.select("currency_rk").distinct()
-        extent = rates_extent(versions)
+        # One small aggregate gives the extent of the versions and their number,
+        # which bounds both broadcast sides: rated currencies <= versions, and
+        # calendar rows <= versions x window days.
+        stats = versions.agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min(F.when(F.col("data_actual_end_date").isNotNull(), F.col("data_actual_date"))).alias("lo"),
+            F.max("data_actual_end_date").alias("hi"),
+        ).first()
+        extent = (stats.lo, stats.hi) if stats.lo is not None else None
         self.lo = as_date(lo) if lo is not None else (extent[0] if extent else None)
         self.hi = as_date(hi) if hi is not None else (extent[1] if extent else None)
         self.bounded = lo is not None and hi is not None
@@ -71,6 +79,8 @@ class RateCalendar:
             win = None
         else:
             win = (max(self.lo, extent[0]), min(self.hi, extent[1]))
+        window_days = (win[1] - win[0]).days + 1 if win and win[0] <= win[1] else 0
+        self.small = stats.n * max(window_days, 1) <= BROADCAST_ROW_LIMIT
         if win is None or win[0] > win[1]:
             self.days = versions.select(
                 "currency_rk",
@@ -88,6 +98,9 @@ class RateCalendar:
                 )
             )
 
+    def _small_side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else broadcast_if_small(df)
+
     def apply(
         self,
         df: DataFrame,
@@ -104,10 +117,10 @@ class RateCalendar:
         what a rated currency gets on a day no version covers: 'one', 'null' or
         'drop' (the row is removed).  ``null_currency`` is 'one' or 'null'.
         """
-        rated = broadcast_if_small(
+        rated = self._small_side(
             self.rated.select(F.col("currency_rk").alias("_rc_rated"))
         )
-        cal = broadcast_if_small(
+        cal = self._small_side(
             self.days.select(
                 F.col("currency_rk").alias("_rc_cur"),
                 F.col("on_date").alias("_rc_day"),
