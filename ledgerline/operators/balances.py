@@ -22,14 +22,14 @@ NO_VALID_ACCOUNT = "no account version is valid on a day of the balance run"
 BALANCE_COLUMNS = ["on_date", "account_rk", "currency_rk", "balance_out", "balance_out_rub"]
 
 
-def opening_balance(balances: DataFrame, rates: DataFrame) -> DataFrame:
+def opening_balance(balances: DataFrame, rates: DataFrame, calendar: RateCalendar | None = None) -> DataFrame:
     """Each snapshot balance valued in roubles at the rate in force on its own date.
 
     A currency with rate rows but no version on that date drops the row; a currency
     without rate rows, or a null currency, is valued at 1.
     """
     snap = balances.select("on_date", "account_rk", "currency_rk", "balance_out").dropDuplicates()
-    calendar = RateCalendar(rates)
+    calendar = calendar or RateCalendar(rates)
     rated = calendar.apply(snap, "currency_rk", "on_date", gap="drop")
     return rated.select(
         "on_date",

@@ -74,8 +74,10 @@ def value_turnover(native: DataFrame, balances: DataFrame, calendar: RateCalenda
 
 
 def turnover_range(
-    postings: DataFrame, balances: DataFrame, rates: DataFrame, lo, hi
+    postings: DataFrame, balances: DataFrame, rates: DataFrame, lo, hi,
+    calendar: RateCalendar | None = None,
 ) -> DataFrame:
-    """Daily turnover for every day of [lo, hi] (a single day when lo == hi)."""
+    """Daily turnover for every day of [lo, hi] (a single day when lo == hi).
+    ``calendar`` may pass a rate calendar covering [lo, hi] that is already built."""
     native = turnover_native(distinct_postings(postings, lo, hi))
-    return value_turnover(native, balances, RateCalendar(rates, lo, hi))
+    return value_turnover(native, balances, calendar or RateCalendar(rates, lo, hi))

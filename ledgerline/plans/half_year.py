@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import report_period
 from ledgerline.operators import balances as bal
 from ledgerline.operators import report as rep
+from ledgerline.operators.rates import RateCalendar
 from ledgerline.operators.turnover import TURNOVER_COLUMNS, turnover_range as turnover_job
 from ledgerline.plans import jobs
 from ledgerline.plans.warehouse import Warehouse
@@ -41,28 +42,38 @@ def warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 
 
 # -- pure plans shared by several reports ---------------------------------------
+def calendar(t: LedgerTables, lo=None, hi=None) -> RateCalendar:
+    """The folder's rate calendar for a window, built once per folder."""
+    return t.remember(("calendar", lo, hi), lambda: RateCalendar(t.exchange_rates(), lo, hi))
+
+
 def turnover_rows(t: LedgerTables, lo=RANGE_START, hi=RANGE_END) -> DataFrame:
-    return turnover_job(t.postings(), t.balances(), t.exchange_rates(), lo, hi)
+    return t.remember(("turnover", lo, hi), lambda: turnover_job(
+        t.postings(), t.balances(), t.exchange_rates(), lo, hi, calendar(t, lo, hi)))
 
 
 def opening_rows(t: LedgerTables) -> DataFrame:
-    return bal.opening_balance(t.balances(), t.exchange_rates())
+    return t.remember("opening", lambda: bal.opening_balance(t.balances(), t.exchange_rates(), calendar(t)))
 
 
 def balance_set(t: LedgerTables) -> DataFrame:
-    return bal.balance_accounts(t.accounts().dropDuplicates())
+    return t.remember("balance_set", lambda: bal.balance_accounts(t.accounts().dropDuplicates()))
+
+
+def checked_validity(spark: SparkSession, t: LedgerTables, lo, hi) -> None:
+    t.remember(("validity", lo, hi), lambda: jobs.check_validity(spark, t.accounts(), lo, hi) or True)
 
 
 def balance_rows(spark: SparkSession, t: LedgerTables, lo=RANGE_START, hi=RANGE_END) -> DataFrame:
     """The dense balance mart of [lo, hi] as a plan (validity checked first)."""
-    jobs.check_validity(spark, t.accounts(), lo, hi)
+    checked_validity(spark, t, lo, hi)
     seed = opening_rows(t).where(F.col("on_date") == F.lit(lo - dt.timedelta(days=1)))
     return bal.running_balances(spark, balance_set(t), seed, turnover_rows(t, lo, hi), lo, hi)
 
 
 def balance_rows_on(spark: SparkSession, t: LedgerTables, days: list) -> DataFrame:
     """balance_rows restricted to a few days, without the dense spine."""
-    jobs.check_validity(spark, t.accounts(), RANGE_START, max(days))
+    checked_validity(spark, t, RANGE_START, max(days))
     seed = opening_rows(t).where(F.col("on_date") == F.lit(SNAPSHOT_DAY))
     return bal.balances_on(balance_set(t), seed, turnover_rows(t, RANGE_START, max(days)), RANGE_START, days)
 
@@ -125,7 +136,6 @@ def turnover_range(spark: SparkSession, folder: str) -> DataFrame:
 
 def rate_lookup(spark: SparkSession, folder: str) -> DataFrame:
     """The rate each snapshot account's turnover is valued at, per day of the range."""
-    from ledgerline.operators.rates import RateCalendar
     from ledgerline.operators.turnover import CURRENCY_CONFLICT, snapshot_currency
 
     t = tables(spark, folder)
@@ -135,7 +145,7 @@ def rate_lookup(spark: SparkSession, folder: str) -> DataFrame:
         .otherwise(F.col("currency_rk")).alias("currency_rk"),
         F.explode(F.sequence(F.lit(RANGE_START), F.lit(RANGE_END))).alias("on_date"),
     )
-    cal = RateCalendar(t.exchange_rates(), RANGE_START, RANGE_END)
+    cal = calendar(t, RANGE_START, RANGE_END)
     return cal.apply(cur, "currency_rk", "on_date", gap="one").select(
         "on_date", "account_rk", "currency_rk", "rate"
     )

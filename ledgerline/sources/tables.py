@@ -5,7 +5,7 @@ are lazy: Catalyst prunes the columns each job uses and pushes its date filters
 the scan.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,9 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 class LedgerTables:
     spark: SparkSession
     folder: str
+    # Per-folder memo of read tables and derived lookups (rate calendars), so a job
+    # plans each of them once.
+    memo: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        key = ("table", name)
+        if key not in self.memo:
+            self.memo[key] = self.spark.read.parquet(f"{self.folder.rstrip('/')}/{name}.parquet")
+        return self.memo[key]
+
+    def remember(self, key, build):
+        """The memoised value for ``key``, built once."""
+        if key not in self.memo:
+            self.memo[key] = build()
+        return self.memo[key]
 
     def postings(self) -> DataFrame:
         return self.table("postings")
