@@ -39,9 +39,9 @@ def run_summary(run_log: DataFrame) -> DataFrame:
     timestamps, microsecond precision), rows whose end precedes their start, and
     the latest start."""
     rows = run_log.dropDuplicates()
-    micros = F.unix_micros(F.col("end_time").cast("timestamp")) - F.unix_micros(
-        F.col("start_time").cast("timestamp")
-    )
+    # Wall-clock difference of the two local timestamps, independent of the
+    # session time zone.
+    micros = F.timestamp_diff("MICROSECOND", F.col("start_time"), F.col("end_time"))
     elapsed = (micros.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(20,6)")
     return rows.groupBy("table_name").agg(
         F.count(F.lit(1)).alias("runs"),

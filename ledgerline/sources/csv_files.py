@@ -68,6 +68,10 @@ def read_csv_typed(spark: SparkSession, path: str, schema: StructType) -> DataFr
 def read_extract_csv(spark: SparkSession, path: str, spec: TableSpec, encoding: str = "UTF-8") -> DataFrame:
     """An extract file in its own dialect and encoding, bound to the table by
     lower-cased header names; codes stay text (leading zeros kept)."""
+    if encoding.upper().replace("_", "-") not in ("UTF-8", "UTF8"):
+        # Spark accepts single-byte Java charsets such as windows-1252 only with this
+        # setting on.
+        spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     text = read_csv_text(spark, path, sep=spec.delimiter, encoding=encoding)
     text = text.toDF(*[c.strip("\r").lower() for c in text.columns])
     stripped = text.select(*[F.regexp_replace(F.col(f"`{c}`"), "\r$", "").alias(c) for c in text.columns])
