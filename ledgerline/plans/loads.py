@@ -7,6 +7,7 @@ appends an audit row with its batch row count.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,11 +23,12 @@ LINE_ORDER = ["file_name", "line_no"]
 
 
 def seed_detail_layer(wh: Warehouse, tables: LedgerTables, specs=DETAIL_TABLES) -> None:
-    """Give an empty warehouse the current detail tables of a folder."""
+    """Give an empty warehouse the current detail tables of a folder: each table's
+    first version is the folder's own Parquet data, adopted without a copy."""
     for spec in specs:
         table = wh.detail(spec)
         if not table.exists():
-            table.overwrite(tables.table(spec.name).select(*spec.column_names), note="initial copy")
+            table.adopt(f"{tables.folder.rstrip('/')}/{spec.name}.parquet", note="initial version")
 
 
 def batch_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
@@ -52,7 +54,7 @@ def load_extract(wh: Warehouse, lines: DataFrame, extract: str) -> tuple[int, in
         raise ValueError(f"unknown extract {extract!r}")
     spec = BY_EXTRACT[extract]
     start = dt.datetime.now()
-    # Parsed once and checkpointed: the quarantine, the batch and its count all
+    # Parsed once and checkpointed: the quarantine, the batch and their counts all
     # read the same materialised lines.
     checkpoint_root(wh.spark)
     parsed = parse_extract(lines, spec).checkpoint()
@@ -60,27 +62,26 @@ def load_extract(wh: Warehouse, lines: DataFrame, extract: str) -> tuple[int, in
         F.lit(extract).alias("extract"), "file_name", "line_no", "reason"
     )
     wh.quarantine.replace_parts(bad, [extract], note=f"quarantine {extract}")
-    quarantined = wh.quarantine.read().where(F.col("extract") == extract).count()
     table = wh.detail(spec)
     batch = batch_rows(parsed, spec)
     staged = table.stage(merged_table(table.read(), batch, spec))
-    loaded = batch.count()
+    loaded, quarantined = batch.count(), bad.count()
     table.commit_staged(staged, note=f"load {extract}")
     wh.audit(start, extract, f"{loaded} rows loaded into {spec.name}, {quarantined} lines quarantined")
     return loaded, quarantined
 
 
-def load_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+def load_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame, parallel: int = 6) -> DataFrame:
     """Load every extract present in a delivery; extracts absent from it leave their
     tables unchanged.  Returns one row per loaded table with its counts."""
     present = delivered_extracts(lines)
     unknown = [e for e in present if e not in BY_EXTRACT]
     if unknown:
         raise ValueError(f"unknown extracts in delivery: {unknown}")
-    order = [POSTINGS.extract] + [s.extract for s in DETAIL_TABLES if s is not POSTINGS]
-    rows = []
-    for extract in order:
-        if extract in present:
-            loaded, quarantined = load_extract(wh, lines, extract)
-            rows.append((BY_EXTRACT[extract].name, loaded, quarantined))
+    todo = [s.extract for s in DETAIL_TABLES if s.extract in present]
+    # The loads touch different tables, so they run as concurrent Spark jobs from
+    # driver threads; shared tables (quarantine, audit log) commit under a lock.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
+        counts = list(pool.map(lambda e: load_extract(wh, lines, e), todo))
+    rows = [(BY_EXTRACT[e].name, loaded, quarantined) for e, (loaded, quarantined) in zip(todo, counts)]
     return spark.createDataFrame(rows, "table_name string, loaded_rows long, quarantined_rows long")

@@ -13,6 +13,7 @@ housekeeping concern.  One writer per table is assumed.
 
 import datetime as dt
 import json
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +22,16 @@ from pyspark.sql.types import StructType
 
 ALL = "*"
 
+_LOCKS: dict[str, threading.Lock] = {}
+_LOCKS_GUARD = threading.Lock()
+
+
+def _lock_for(path: str) -> threading.Lock:
+    """One lock per table path, so jobs running on several driver threads commit to
+    a shared table (audit log, quarantine) one after another."""
+    with _LOCKS_GUARD:
+        return _LOCKS.setdefault(path, threading.Lock())
+
 
 class _FileSystem:
     """The Hadoop file system of a path, reached through the session's JVM."""
@@ -107,6 +118,10 @@ class VersionedTable:
         """Committed partition values and the folders that hold them."""
         return self._latest()[1]
 
+    def _location(self, folder: str) -> str:
+        """Folders are relative to the table, except adopted ones given whole."""
+        return folder if "://" in folder or folder.startswith("/") else f"{self.path}/{folder}"
+
     # -- reads ---------------------------------------------------------------
     def read(self) -> DataFrame:
         parts = self.parts()
@@ -115,7 +130,7 @@ class VersionedTable:
             if not folders:
                 return self.spark.createDataFrame([], self.schema)
             return self.spark.read.schema(self.schema).parquet(
-                *[f"{self.path}/{f}" for f in folders]
+                *[self._location(f) for f in folders]
             ).select(*self.schema.fieldNames())
         by_folder: dict[str, list[str]] = {}
         for value, folders in parts.items():
@@ -123,7 +138,7 @@ class VersionedTable:
                 by_folder.setdefault(f, []).append(value)
         frames = []
         for folder, values in sorted(by_folder.items()):
-            df = self.spark.read.schema(self.schema).parquet(f"{self.path}/{folder}")
+            df = self.spark.read.schema(self.schema).parquet(self._location(folder))
             frames.append(
                 df.where(F.col(self.partition).cast("string").isin(values)).select(
                     *self.schema.fieldNames()
@@ -158,8 +173,9 @@ class VersionedTable:
         """Make a staged folder the whole content of an unpartitioned table."""
         if self.partition is not None:
             raise ValueError("commit_staged is for unpartitioned tables")
-        seq, _ = self._latest()
-        self._commit(seq, {ALL: [folder]}, note)
+        with _lock_for(self.path):
+            seq, _ = self._latest()
+            self._commit(seq, {ALL: [folder]}, note)
 
     def replace_parts(self, df: DataFrame, values: list, note: str = "") -> None:
         """Make ``df`` the whole content of the given partition values; values
@@ -168,15 +184,15 @@ class VersionedTable:
             raise ValueError("replace_parts needs a partitioned table")
         keys = sorted({str(v) for v in values})
         folder = self._write_folder(df.where(F.col(self.partition).cast("string").isin(keys)))
-        seq, parts = self._latest()
-        for k in keys:
-            parts[k] = [folder]
-        self._commit(seq, parts, note)
+        with _lock_for(self.path):
+            seq, parts = self._latest()
+            for k in keys:
+                parts[k] = [folder]
+            self._commit(seq, parts, note)
 
     def overwrite(self, df: DataFrame, note: str = "") -> None:
         """Replace the whole table."""
         folder = self._write_folder(df)
-        seq, parts = self._latest()
         if self.partition is None:
             new_parts = {ALL: [folder]}
         else:
@@ -185,21 +201,34 @@ class VersionedTable:
                 .parquet(f"{self.path}/{folder}").select(self.partition).distinct().collect()
             ]
             new_parts = {v: [folder] for v in values}
-        self._commit(seq, new_parts, note)
+        with _lock_for(self.path):
+            seq, _ = self._latest()
+            self._commit(seq, new_parts, note)
 
     def append(self, df: DataFrame, note: str = "") -> None:
         """Add rows to an unpartitioned table."""
         if self.partition is not None:
             raise ValueError("append is for unpartitioned tables")
         folder = self._write_folder(df)
-        seq, parts = self._latest()
-        parts.setdefault(ALL, []).append(folder)
-        self._commit(seq, parts, note)
+        with _lock_for(self.path):
+            seq, parts = self._latest()
+            parts.setdefault(ALL, []).append(folder)
+            self._commit(seq, parts, note)
+
+    def adopt(self, location: str, note: str = "adopted") -> None:
+        """Make an existing Parquet folder the table's content without copying it.
+        The folder is only read, never changed or removed."""
+        if self.partition is not None:
+            raise ValueError("adopt is for unpartitioned tables")
+        with _lock_for(self.path):
+            seq, _ = self._latest()
+            self._commit(seq, {ALL: [location]}, note)
 
     def create_if_absent(self, note: str = "created") -> bool:
         """Commit an empty table if none exists; True when it was created."""
-        if self.exists():
-            return False
-        seq, _ = self._latest()
-        self._commit(seq, {} if self.partition else {ALL: []}, note)
-        return True
+        with _lock_for(self.path):
+            seq, _ = self._latest()
+            if seq > 0:
+                return False
+            self._commit(seq, {} if self.partition else {ALL: []}, note)
+            return True
