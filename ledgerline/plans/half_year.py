@@ -8,6 +8,7 @@ folder under the session's checkpoint root and return what they wrote, read back
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,8 +162,16 @@ def daily_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, t: LedgerTables, wh: Warehouse, chunk_days=None) -> DataFrame:
-    jobs.write_opening_balance(wh, t.balances(), t.exchange_rates())
-    jobs.write_turnover(wh, t.postings(), t.balances(), t.exchange_rates(), RANGE_START, RANGE_END)
+    """Opening balances and turnover (independent, so run as concurrent jobs), then
+    the running balances that read both."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        steps = [
+            pool.submit(jobs.write_opening_balance, wh, t.balances(), t.exchange_rates()),
+            pool.submit(jobs.write_turnover, wh, t.postings(), t.balances(), t.exchange_rates(),
+                        RANGE_START, RANGE_END),
+        ]
+        for step in steps:
+            step.result()
     return jobs.write_balances(spark, wh, t.accounts(), RANGE_START, RANGE_END, chunk_days=chunk_days)
 
 

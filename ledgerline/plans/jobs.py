@@ -143,8 +143,7 @@ def write_reports(
     rows = rep.form101(members, ledger_accounts, measures, periods)
     start = dt.datetime.now()
     wh.report.replace_parts(rows, [a for a, _ in periods], note="f101")
-    for a, b in periods:
-        wh.audit(start, "dm_f101_round_f", f"Form 101 written for {a} to {b}")
+    wh.audit_many(start, "dm_f101_round_f", [f"Form 101 written for {a} to {b}" for a, b in periods])
     return wh.report.read().where(F.col("from_date").isin([a for a, _ in periods]))
 
 

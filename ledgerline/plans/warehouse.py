@@ -45,6 +45,12 @@ class Warehouse:
         end = dt.datetime.now()
         self.audit_log.append(audit_rows(self.spark, start, end, table_name, message), message)
 
+    def audit_many(self, start: dt.datetime, table_name: str, messages: list[str]) -> None:
+        """Several audit rows of one finished step, appended together."""
+        end = dt.datetime.now()
+        rows = [(start, end, end - start, table_name, m) for m in messages]
+        self.audit_log.append(self.spark.createDataFrame(rows, AUDIT_LOG.schema), f"{len(rows)} rows")
+
     @contextmanager
     def step(self, table_name: str, message: str):
         """Time a step and append its audit row when it finishes.  A failing step
