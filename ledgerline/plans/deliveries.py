@@ -5,6 +5,7 @@ loads the delivered lines into it and returns the resulting table.
 """
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from ledgerline.plans import half_year as hy
 from ledgerline.plans import jobs
 from ledgerline.plans.loads import batch_rows, load_delivery, load_extract, seed_detail_layer
 from ledgerline.schemas import BALANCES, BY_EXTRACT, POSTINGS
-from ledgerline.sources.extracts import bad_lines, parse_extract, posting_dates
+from ledgerline.sources.extracts import parse_extract, posting_dates
 from ledgerline.sources.tables import LedgerTables
 
 RECONCILE_DAY = dt.date(2018, 6, 30)
@@ -27,12 +28,20 @@ def parse_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate every delivered data line; write and return the bad ones."""
+    """Validate every delivered data line; write and return the bad ones.  Each
+    extract is validated by its own job (run concurrently) and replaces its own
+    partition of the quarantine table."""
     wh = hy.warehouse(spark, "quarantine")
-    bad = bad_lines(LedgerTables(spark, folder).extract_lines()).withColumn(
-        "extract", F.regexp_extract(F.element_at(F.split("file_name", "/"), -1), r"^([^.]*)", 1)
-    )
-    wh.quarantine.replace_parts(bad, sorted(BY_EXTRACT), note="quarantine")
+    lines = LedgerTables(spark, folder).extract_lines()
+
+    def check(extract: str) -> None:
+        bad = parse_extract(lines, BY_EXTRACT[extract]).where(F.col("reason").isNotNull()).select(
+            F.lit(extract).alias("extract"), "file_name", "line_no", "reason"
+        )
+        wh.quarantine.replace_parts(bad, [extract], note=f"quarantine {extract}")
+
+    with ThreadPoolExecutor(max_workers=len(BY_EXTRACT)) as pool:
+        list(pool.map(check, sorted(BY_EXTRACT)))
     return wh.quarantine.read().select("file_name", "line_no", "reason")
 
 
