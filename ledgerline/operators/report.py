@@ -71,23 +71,21 @@ def month_measures(
     bi = balance_in.select(
         "from_date", "account_rk",
         F.col("balance_out").alias("bi"), F.col("balance_out_rub").alias("bi_rub"),
-        F.lit(True).alias("has_bi"),
         null.alias("td"), null.alias("td_rub"), null.alias("tc"), null.alias("tc_rub"),
-        null.alias("bo"), null.alias("bo_rub"), F.lit(False).alias("has_bo"),
+        null.alias("bo"), null.alias("bo_rub"),
     )
     tu = turnover.select(
         "from_date", "account_rk",
-        null.alias("bi"), null.alias("bi_rub"), F.lit(False).alias("has_bi"),
+        null.alias("bi"), null.alias("bi_rub"),
         F.col("debet_amount").alias("td"), F.col("debet_amount_rub").alias("td_rub"),
         F.col("credit_amount").alias("tc"), F.col("credit_amount_rub").alias("tc_rub"),
-        null.alias("bo"), null.alias("bo_rub"), F.lit(False).alias("has_bo"),
+        null.alias("bo"), null.alias("bo_rub"),
     )
     bo = balance_out.select(
         "from_date", "account_rk",
-        null.alias("bi"), null.alias("bi_rub"), F.lit(False).alias("has_bi"),
+        null.alias("bi"), null.alias("bi_rub"),
         null.alias("td"), null.alias("td_rub"), null.alias("tc"), null.alias("tc_rub"),
         F.col("balance_out").alias("bo"), F.col("balance_out_rub").alias("bo_rub"),
-        F.lit(True).alias("has_bo"),
     )
     return bi.unionByName(tu).unionByName(bo).groupBy("from_date", "account_rk").agg(
         *[measure(F.sum(c)).alias(c) for c in ("bi", "bi_rub", "td", "td_rub", "tc", "tc_rub", "bo", "bo_rub")]

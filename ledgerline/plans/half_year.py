@@ -17,10 +17,10 @@ from ledgerline.functions.dates import report_period
 from ledgerline.operators import balances as bal
 from ledgerline.operators import report as rep
 from ledgerline.operators.rates import RateCalendar
-from ledgerline.operators.turnover import TURNOVER_COLUMNS, turnover_range as turnover_job
+from ledgerline.operators.turnover import turnover_range as turnover_job
 from ledgerline.plans import jobs
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.schemas import REPORT_BUCKETS, REPORT_MEASURES
+from ledgerline.schemas import REPORT_BUCKETS
 from ledgerline.session import new_work_folder
 from ledgerline.sources.tables import LedgerTables
 
@@ -243,6 +243,3 @@ def f101_ledger1_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly reports summed up to three-digit first-order ledger accounts."""
     return rep.ledger1_rollup(report_range_rows(spark, folder))
 
-
-MEASURE_NAMES = [f"{m}_{b}" for m in REPORT_MEASURES for b in REPORT_BUCKETS]
-__all__ = [name for name in dir() if not name.startswith("_")] + ["TURNOVER_COLUMNS"]

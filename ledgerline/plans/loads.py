@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators.upsert import last_line_wins, merge
 from ledgerline.plans.warehouse import Warehouse
-from ledgerline.schemas import BY_EXTRACT, DETAIL_TABLES, LEDGER_ACCOUNTS, POSTINGS, TableSpec
+from ledgerline.schemas import BY_EXTRACT, DETAIL_TABLES, LEDGER_ACCOUNTS, TableSpec
 from ledgerline.sources.extracts import delivered_extracts, parse_extract
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.tables import LedgerTables

@@ -8,7 +8,6 @@ that feeds it.  Loads, constraint checks and table creation all read these specs
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
-    BooleanType,
     DataType,
     DateType,
     DayTimeIntervalType,
@@ -31,9 +30,8 @@ class TableSpec:
     key: list[str] = field(default_factory=list)
     not_null: list[str] = field(default_factory=list)
     max_length: dict[str, int] = field(default_factory=dict)
-    # Extract dialect: field delimiter and how the load writes the table.
+    # Field delimiter of the extract that feeds the table.
     delimiter: str = ";"
-    write_mode: str = "upsert"
     extract: str | None = None
 
     @property
@@ -61,7 +59,7 @@ POSTINGS = TableSpec(
      ("credit_amount", AMOUNT), ("debet_amount", AMOUNT)],
     key=[],
     not_null=["oper_date", "credit_account_rk", "debet_account_rk"],
-    write_mode="reload", extract="ft_posting_f",
+    extract="ft_posting_f",
 )
 
 BALANCES = TableSpec(
@@ -186,5 +184,3 @@ QUARANTINE = TableSpec(
 )
 
 ALL_TABLES = DETAIL_TABLES + [TURNOVER_MART, BALANCE_MART, REPORT_MART, AUDIT_LOG, QUARANTINE]
-
-BOOL = BooleanType()

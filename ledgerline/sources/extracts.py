@@ -111,10 +111,6 @@ def parse_extract(lines: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def good_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    return parsed.where(F.col("reason").isNull())
-
-
 def bad_lines(lines: DataFrame, extracts=None) -> DataFrame:
     """Bad data lines of every known extract: (file_name, line_no, reason)."""
     frames = []
