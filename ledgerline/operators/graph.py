@@ -1,11 +1,13 @@
 """Connected components of the posting graph.
 
 Accounts are nodes and postings undirected edges.  Each node starts labelled with
-its own id and repeatedly takes the smallest label among itself and its neighbours
-until no label changes; the label is then the smallest account in the component.
-Each round is a join and a min-aggregation (partial aggregation keeps hub accounts
-cheap).  Labels are checkpointed every round to the session's checkpoint folder, so
-lineage stays short and a lost executor only recomputes the current round.
+its own id and repeatedly takes the smallest label among itself and its neighbours,
+then the label of its label (pointer jumping, which shortens long chains
+geometrically), until no label changes; the label is then the smallest account in
+the component.  Each round is two joins and a min-aggregation (partial aggregation
+keeps hub accounts cheap; AQE splits the skewed join partitions).  Labels are
+checkpointed every round to the session's checkpoint folder, so lineage stays short
+and a lost executor only recomputes the current round.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,11 +38,19 @@ def connected_components(spark: SparkSession, postings: DataFrame, max_rounds: i
             F.col("dst").alias("node"), F.col("label").alias("offer")
         )
         best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        updated = labels.join(best, "node", "left").select(
+        stepped = labels.join(best, "node", "left").select(
             "node",
+            F.col("label").alias("old"),
             F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("offer"), F.col("label")) < F.col("label")).alias("changed"),
-        ).checkpoint()
+        )
+        # Every label is the id of a node of the same component, so its own label
+        # is a valid, possibly smaller, label too.
+        parent = stepped.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
+        updated = stepped.join(parent, stepped["label"] == parent["_p"], "left").select(
+            "node",
+            F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"),
+            "old",
+        ).select("node", "label", (F.col("label") < F.col("old")).alias("changed")).checkpoint()
         labels = updated.select("node", "label")
         if updated.where("changed").limit(1).count() == 0:
             sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

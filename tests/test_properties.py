@@ -176,3 +176,14 @@ def test_audit_purge_keeps_nulls_and_unmatched_rows(spark):
     df = spark.createDataFrame([(m,) for m in msgs], "message string")
     kept = [r.message for r in audit.purge(df).collect()]
     assert kept == ["Другое сообщение", None, "расчет в нижнем регистре"]
+
+
+def test_components_of_a_long_chain(spark):
+    n = 200
+    postings = spark.range(n - 1).select(
+        F.lit(D(2018, 1, 1)).alias("oper_date"), F.col("id").alias("credit_account_rk"),
+        (F.col("id") + 1).alias("debet_account_rk"),
+        F.lit(None).cast("decimal(19,2)").alias("credit_amount"), F.lit(None).cast("decimal(19,2)").alias("debet_amount"),
+    )
+    got = connected_components(spark, postings, max_rounds=30).collect()
+    assert len(got) == n and {(r.component_id, r.size) for r in got} == {(0, n)}
