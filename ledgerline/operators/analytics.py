@@ -161,6 +161,34 @@ def ledger_correspondence(valued: DataFrame) -> DataFrame:
 
 
 # -- balances ---------------------------------------------------------------------
+def negative_balances_from_segments(segments: DataFrame) -> DataFrame:
+    """negative_balances over balance segments: a negative segment contributes its
+    length in days, and the first negative day is the start of the first one."""
+    negative = F.col("balance_out") < 0
+    days = F.datediff(F.col("stop"), F.col("start"))
+    return (
+        segments.groupBy("account_rk")
+        .agg(
+            F.min(F.when(negative, F.col("start"))).alias("first_negative"),
+            F.sum(F.when(negative, days).otherwise(0)).cast("int").alias("negative_days"),
+            F.min("balance_out").alias("min_balance"),
+        )
+        .where(F.col("negative_days") > 0)
+    )
+
+
+def average_daily_balance_from_segments(segments: DataFrame) -> DataFrame:
+    """average_daily_balance over segments that never cross a month start: each
+    segment weighs its balance by its length, divided by the days of the month."""
+    days = F.datediff(F.col("stop"), F.col("start"))
+    month = month_start(F.col("start"))
+    month_days = F.dayofmonth(F.last_day(F.col("start"))).cast("double")
+    return segments.groupBy(month.alias("month"), "account_rk").agg(
+        (F.sum(F.col("balance_out").cast("double") * days) / F.first(month_days)).alias("avg_balance"),
+        (F.sum(F.col("balance_out_rub").cast("double") * days) / F.first(month_days)).alias("avg_balance_rub"),
+    )
+
+
 def negative_balances(balances: DataFrame) -> DataFrame:
     """Accounts whose native daily balance went below zero: first such day, number
     of such days, and the smallest balance of the range."""

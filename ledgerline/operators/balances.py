@@ -215,3 +215,88 @@ def balances_on(
             + signed(F.col("sign"), measure(F.coalesce(F.sum("delta_rub").over(w), F.lit(0))))
         ).alias("balance_out_rub"),
     )
+
+
+def balance_segments(
+    accounts_set: DataFrame, seed: DataFrame, turnover: DataFrame, lo, hi, breaks: list = ()
+) -> DataFrame:
+    """Balances of [lo, hi] as constant segments instead of one row per day.
+
+    A balance only changes on a day with turnover, so each account needs a row only
+    for lo, its turnover days and any ``breaks`` (for example month starts, so no
+    segment crosses them).  Each row holds the balance from ``start`` up to, not
+    including, ``stop``; a quiet account is a handful of rows instead of one per day.
+    """
+    lo, hi = as_date(lo), as_date(hi)
+    points = sorted({lo, *[as_date(b) for b in breaks if lo <= as_date(b) <= hi]})
+    zero = F.lit(0).cast(MEASURE)
+    fixed = accounts_set.select(
+        "account_rk", F.explode(F.array(*[F.lit(p) for p in points])).alias("start"),
+        zero.alias("delta"), zero.alias("delta_rub"),
+    )
+    moves = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))).join(
+        accounts_set.select("account_rk"), "account_rk", "left_semi"
+    ).select(
+        "account_rk", F.col("on_date").alias("start"),
+        measure(F.col("debet_amount") - F.col("credit_amount")).alias("delta"),
+        measure(F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("delta_rub"),
+    )
+    per_day = fixed.unionByName(moves).groupBy("account_rk", "start").agg(
+        measure(F.sum("delta")).alias("delta"), measure(F.sum("delta_rub")).alias("delta_rub")
+    )
+    w = Window.partitionBy("account_rk").orderBy("start")
+    opening = seed.select(
+        "account_rk",
+        measure(F.col("balance_out")).alias("open"),
+        measure(F.col("balance_out_rub")).alias("open_rub"),
+    )
+    with_set = per_day.join(accounts_set, "account_rk").join(opening, "account_rk", "left")
+    return with_set.select(
+        "account_rk",
+        "currency_rk",
+        "sign",
+        "start",
+        F.coalesce(F.lead("start").over(w), F.date_add(F.lit(hi), 1)).alias("stop"),
+        measure(F.coalesce(F.col("open"), F.lit(0)) + signed(F.col("sign"), measure(F.sum("delta").over(w))))
+        .alias("balance_out"),
+        measure(F.coalesce(F.col("open_rub"), F.lit(0)) + signed(F.col("sign"), measure(F.sum("delta_rub").over(w))))
+        .alias("balance_out_rub"),
+    )
+
+
+def currency_totals(
+    accounts_set: DataFrame, seed: DataFrame, turnover: DataFrame, lo, hi
+) -> DataFrame:
+    """Daily totals of the balances per currency over [lo, hi], unsigned across
+    accounts: the opening totals plus a running sum of the signed daily turnover
+    summed per currency.  The spine is currencies x days, not accounts x days."""
+    lo, hi = as_date(lo), as_date(hi)
+    opening = accounts_set.join(
+        seed.select("account_rk", "balance_out", "balance_out_rub"), "account_rk", "left"
+    ).groupBy("currency_rk").agg(
+        F.sum(F.coalesce(F.col("balance_out"), F.lit(0))).cast("decimal(38,10)").alias("open"),
+        F.sum(F.coalesce(F.col("balance_out_rub"), F.lit(0))).cast("decimal(38,10)").alias("open_rub"),
+        F.count(F.lit(1)).alias("accounts"),
+    )
+    moves = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))).join(
+        accounts_set, "account_rk"
+    ).groupBy("currency_rk", "on_date").agg(
+        F.sum(signed(F.col("sign"), measure(F.col("debet_amount") - F.col("credit_amount"))))
+        .cast("decimal(38,10)").alias("delta"),
+        F.sum(signed(F.col("sign"), measure(F.col("debet_amount_rub") - F.col("credit_amount_rub"))))
+        .cast("decimal(38,10)").alias("delta_rub"),
+    )
+    spine = opening.select(
+        "currency_rk", "open", "open_rub", "accounts",
+        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("on_date"),
+    )
+    w = Window.partitionBy("currency_rk").orderBy("on_date")
+    daily = spine.join(moves, ["currency_rk", "on_date"], "left")
+    return daily.select(
+        "on_date",
+        "currency_rk",
+        (F.col("open") + F.coalesce(F.sum("delta").over(w), F.lit(0))).cast("decimal(38,10)").alias("balance"),
+        (F.col("open_rub") + F.coalesce(F.sum("delta_rub").over(w), F.lit(0))).cast("decimal(38,10)")
+        .alias("balance_rub"),
+        "accounts",
+    )

@@ -79,6 +79,13 @@ def balance_rows_on(spark: SparkSession, t: LedgerTables, days: list) -> DataFra
     return bal.balances_on(balance_set(t), seed, turnover_rows(t, RANGE_START, max(days)), RANGE_START, days)
 
 
+def balance_segments(spark: SparkSession, t: LedgerTables, breaks=()) -> DataFrame:
+    """The half year's balances as constant segments (see operators.balances)."""
+    checked_validity(spark, t, RANGE_START, RANGE_END)
+    seed = opening_rows(t).where(F.col("on_date") == F.lit(SNAPSHOT_DAY))
+    return bal.balance_segments(balance_set(t), seed, turnover_rows(t), RANGE_START, RANGE_END, breaks)
+
+
 def report_rows(spark: SparkSession, t: LedgerTables, arguments: list, parts=("bi", "tu", "bo")) -> DataFrame:
     """Form 101 rows for the argument dates, computed from the detail tables.
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import analytics as an
 from ledgerline.operators import audit
+from ledgerline.operators import balances as bal
 from ledgerline.operators import dimensions as dim
 from ledgerline.operators import quality as q
 from ledgerline.operators.graph import connected_components
@@ -189,16 +190,28 @@ def posting_prior_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- balance reports --------------------------------------------------------------
+MONTH_STARTS = [dt.date(2018, m, 1) for m in range(1, 7)]
+
+
 def negative_balances(spark: SparkSession, folder: str) -> DataFrame:
-    return an.negative_balances(hy.balance_rows(spark, _t(spark, folder)))
+    """Accounts whose daily balance went negative, from balance segments (no
+    accounts x days expansion)."""
+    return an.negative_balances_from_segments(hy.balance_segments(spark, _t(spark, folder)))
 
 
 def average_daily_balance(spark: SparkSession, folder: str) -> DataFrame:
-    return an.average_daily_balance(hy.balance_rows(spark, _t(spark, folder)))
+    """Monthly average daily balances, from segments cut at month starts."""
+    return an.average_daily_balance_from_segments(
+        hy.balance_segments(spark, _t(spark, folder), MONTH_STARTS)
+    )
 
 
 def currency_exposure(spark: SparkSession, folder: str) -> DataFrame:
-    return an.currency_exposure(hy.balance_rows(spark, _t(spark, folder)))
+    """Daily balance totals per currency over a currencies x days spine."""
+    t = _t(spark, folder)
+    hy.checked_validity(spark, t, hy.RANGE_START, hy.RANGE_END)
+    seed = hy.opening_rows(t).where(F.col("on_date") == F.lit(hy.SNAPSHOT_DAY))
+    return bal.currency_totals(hy.balance_set(t), seed, hy.turnover_rows(t), hy.RANGE_START, hy.RANGE_END)
 
 
 def fx_revaluation(spark: SparkSession, folder: str) -> DataFrame:

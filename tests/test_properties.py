@@ -187,3 +187,20 @@ def test_components_of_a_long_chain(spark):
     )
     got = connected_components(spark, postings, max_rounds=30).collect()
     assert len(got) == n and {(r.component_id, r.size) for r in got} == {(0, n)}
+
+
+def test_segment_reports_equal_the_dense_mart(spark):
+    from ledgerline.operators import analytics as an
+    from ledgerline.plans import inspections
+
+    t = hy.tables(spark, data_dir("sf0.001"))
+    dense = hy.balance_rows(spark, t)
+    assert rows(inspections.negative_balances(spark, data_dir("sf0.001"))) == rows(an.negative_balances(dense))
+    sparse = {(r.month, r.account_rk): r for r in inspections.average_daily_balance(spark, data_dir("sf0.001")).collect()}
+    full = {(r.month, r.account_rk): r for r in an.average_daily_balance(dense).collect()}
+    assert set(sparse) == set(full)
+    for k, r in full.items():
+        for c in ("avg_balance", "avg_balance_rub"):
+            assert abs(sparse[k][c] - r[c]) <= 1e-9 * max(1.0, abs(r[c]))
+    exposure = inspections.currency_exposure(spark, data_dir("sf0.001"))
+    assert rows(exposure) == rows(an.currency_exposure(dense).select(*exposure.columns))
