@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.dates import as_date, month_start
 from ledgerline.functions.ledger import ledger_prefix
 from ledgerline.functions.money import AMOUNT_SUM, RATE, WIDE, measure, valued
-from ledgerline.operators.dimensions import resolve_versions
+from ledgerline.operators.dimensions import resolve_versions, resolve_versions_of
 from ledgerline.operators.postings import POSTING_COLUMNS, distinct_postings, posting_legs
 from ledgerline.operators.rates import RateCalendar
 
@@ -106,8 +106,10 @@ def valued_postings(postings: DataFrame, accounts: DataFrame, rates: DataFrame,
     ``d_`` debit, ``c_`` credit) ``currency_rk``, ``account_number``, ``rate`` and
     ``amount_rub``.
     """
-    p = debit_versions(postings, accounts, lo, hi)
-    p = resolve_versions(p, accounts, "credit_account_rk", "oper_date", "c_")
+    p = resolve_versions_of(
+        distinct_postings(postings, lo, hi), accounts,
+        [("debet_account_rk", "d_"), ("credit_account_rk", "c_")], "oper_date",
+    )
     cal = RateCalendar(rates)
     p = cal.apply(p, "d_currency_rk", "oper_date", out="d_rate", gap="one", null_currency="null")
     p = cal.apply(p, "c_currency_rk", "oper_date", out="c_rate", gap="one", null_currency="null")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date
 from ledgerline.functions.ledger import ROUBLE_CODES, ledger_prefix
-from ledgerline.operators.dimensions import ACCOUNT_COLUMNS, resolve_versions
+from ledgerline.operators.dimensions import ACCOUNT_COLUMNS, resolve_versions, resolve_versions_of
 from ledgerline.operators.postings import POSTING_COLUMNS, distinct_postings, posting_legs
 from ledgerline.schemas import DETAIL_TABLES, TableSpec
 from ledgerline.sizing import broadcast_if_small
@@ -66,9 +66,10 @@ def currency_mismatch(accounts: DataFrame, balances: DataFrame) -> DataFrame:
 
 def posting_versions(postings: DataFrame, accounts: DataFrame) -> DataFrame:
     """Distinct postings with the version of both leg accounts valid on the date."""
-    p = distinct_postings(postings)
-    p = resolve_versions(p, accounts, "debet_account_rk", "oper_date", "d_")
-    return resolve_versions(p, accounts, "credit_account_rk", "oper_date", "c_")
+    return resolve_versions_of(
+        distinct_postings(postings), accounts,
+        [("debet_account_rk", "d_"), ("credit_account_rk", "c_")], "oper_date",
+    )
 
 
 def unbalanced_postings(postings: DataFrame, accounts: DataFrame) -> DataFrame:
