@@ -215,6 +215,21 @@ class VersionedTable:
             parts.setdefault(ALL, []).append(folder)
             self._commit(seq, parts, note)
 
+    def compact(self, note: str = "compacted") -> None:
+        """Rewrite the current content into one new folder and commit it, so reads no
+        longer union the folders of many earlier commits (day replacements, stream
+        micro-batches).  Superseded folders are left in place."""
+        with _lock_for(self.path):
+            seq, parts = self._latest()
+            if seq == 0:
+                return
+            folder = self._write_folder(self.read())
+            if self.partition is None:
+                new_parts = {ALL: [folder]}
+            else:
+                new_parts = {value: [folder] for value in parts}
+            self._commit(seq, new_parts, note)
+
     def adopt(self, location: str, note: str = "adopted") -> None:
         """Make an existing Parquet folder the table's content without copying it.
         The folder is only read, never changed or removed."""

@@ -204,3 +204,16 @@ def test_segment_reports_equal_the_dense_mart(spark):
             assert abs(sparse[k][c] - r[c]) <= 1e-9 * max(1.0, abs(r[c]))
     exposure = inspections.currency_exposure(spark, data_dir("sf0.001"))
     assert rows(exposure) == rows(an.currency_exposure(dense).select(*exposure.columns))
+
+
+def test_compaction_keeps_the_rows_and_empty_days(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "c"), TURNOVER_MART.schema, "on_date")
+    one = Decimal("1.0000000000")
+    for day in (D(2018, 1, 1), D(2018, 1, 2), D(2018, 1, 3)):
+        table.replace_parts(spark.createDataFrame([(day, 1, one, one, one, one)], TURNOVER_MART.schema), [day])
+    table.replace_parts(spark.createDataFrame([], TURNOVER_MART.schema), [D(2018, 1, 2)])
+    before = rows(table.read())
+    table.compact()
+    assert rows(table.read()) == before
+    assert len({f for fs in table.parts().values() for f in fs}) == 1
+    assert table.parts()["2018-01-02"]
