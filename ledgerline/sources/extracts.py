@@ -45,7 +45,7 @@ def _decimal_pattern(t: DecimalType) -> str:
     return rf"^-?[0-9]{{1,{whole}}}(\.[0-9]{{0,{t.scale}}})?$"
 
 
-def _checks(spec: TableSpec, col: str) -> list[tuple[Column, str]]:
+def _column_checks(spec: TableSpec, col: str) -> list[tuple[Column, str]]:
     """(failing condition, reason) pairs for one column, over its text value
     ``_v_<col>``, presence flag ``_has_<col>`` and parsed value ``<col>``."""
     dtype = spec.type_of(col)
@@ -104,7 +104,7 @@ def parse_extract(lines: DataFrame, spec: TableSpec) -> DataFrame:
     stage2 = stage1.select("*", *typed)
     reasons = [(F.col("_bad_count"), "field count differs from the header")]
     for c in names:
-        reasons += _checks(spec, c)
+        reasons += _column_checks(spec, c)
     reason = F.coalesce(*[F.when(cond, F.lit(why)) for cond, why in reasons])
     return stage2.select(
         "file_name", "line_no", reason.alias("reason"), *names, *[f"_has_{c}" for c in names]
