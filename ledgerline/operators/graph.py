@@ -1,13 +1,12 @@
-"""Connected components of the posting graph.
-
-Accounts are nodes and postings undirected edges.  Each node starts labelled with
-its own id and repeatedly takes the smallest label among itself and its neighbours,
-then the label of its label (pointer jumping, which shortens long chains
-geometrically), until no label changes; the label is then the smallest account in
-the component.  Each round is two joins and a min-aggregation (partial aggregation
-keeps hub accounts cheap; AQE splits the skewed join partitions).  Labels are
-checkpointed every round to the session's checkpoint folder, so lineage stays short
-and a lost executor only recomputes the current round.
+"""Connected components of undirected graphs.
+
+Each round lets every node join the best-connected node among itself and its
+neighbours (ties are broken by a hash that changes from round to round), follows that
+choice one step further, and replaces the nodes of every edge by what they joined. The
+edges that remain link different groups; they shrink by a constant factor, a star
+around a hub collapses at once, and the rounds end when none is left. Repeated edges
+between two groups are merged each round, so a giant component does not keep one hot
+key. The state of a round is checkpointed to the session's shared folder.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,45 +15,46 @@ from pyspark.sql import functions as F
 from ledgerline.session import checkpoint_root
 
 
-def posting_edges(postings: DataFrame) -> DataFrame:
-    """Distinct undirected edges (src < dst) and the set of nodes."""
-    pairs = postings.select(
-        F.least("credit_account_rk", "debet_account_rk").alias("src"),
-        F.greatest("credit_account_rk", "debet_account_rk").alias("dst"),
-    ).distinct()
-    return pairs
-
-
-def connected_components(spark: SparkSession, postings: DataFrame, max_rounds: int = 200) -> DataFrame:
-    checkpoint_root(spark)
-    pairs = posting_edges(postings)
-    nodes = pairs.select(F.col("src").alias("node")).union(pairs.select(F.col("dst").alias("node"))).distinct()
-    edges = pairs.where(F.col("src") != F.col("dst"))
-    both = edges.select("src", "dst").union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        offers = both.join(labels, both["src"] == labels["node"]).select(
-            F.col("dst").alias("node"), F.col("label").alias("offer")
-        )
-        best = offers.groupBy("node").agg(F.min("offer").alias("offer"))
-        stepped = labels.join(best, "node", "left").select(
-            "node",
-            F.col("label").alias("old"),
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        )
-        # Every label is the id of a node of the same component, so its own label
-        # is a valid, possibly smaller, label too.
-        parent = stepped.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        updated = stepped.join(parent, stepped["label"] == parent["_p"], "left").select(
-            "node",
-            F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"),
-            "old",
-        ).select("node", "label", (F.col("label") < F.col("old")).alias("changed")).checkpoint()
-        labels = updated.select("node", "label")
-        if updated.where("changed").limit(1).count() == 0:
-            sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-            return labels.join(sizes, "label").select(
-                F.col("node").alias("account_rk"), F.col("label").alias("component_id"), "size"
-            )
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+def _joined_nodes(both: DataFrame, turn: int) -> DataFrame:
+    """node, parent: the best-connected neighbour, or the node itself, two steps on."""
+    rank = F.struct((-F.count(F.lit(1))).alias("links"), F.xxhash64("src", F.lit(turn)).alias("turn"), F.col("src").alias("at"))
+    ranks = both.groupBy("src").agg(rank.alias("rank")).select(F.col("src").alias("node"), "rank")
+    offers = both.join(ranks, both["dst"] == ranks["node"]).select("src", "rank")
+    best = offers.union(ranks.select("node", "rank")).groupBy("src").agg(F.min("rank")["at"].alias("parent"))
+    onward = best.select(F.col("src").alias("parent"), F.col("parent").alias("next"))
+    return best.join(onward, "parent").select(F.col("src").alias("node"), F.col("next").alias("parent"))
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """node, label for every node of ``edges`` (src, dst): the smallest node it is
+    connected with. Edges with a null end are left out; loops only name their node."""
+    checkpoint_root(edges.sparkSession)
+    known = edges.select("src", "dst").where("src IS NOT NULL AND dst IS NOT NULL")
+    both = known.union(known.select("dst", "src")).distinct().checkpoint()
+    groups = both.select(F.col("src").alias("node")).distinct().withColumn("group", F.col("node"))
+    both = both.where("src != dst")
+    turn = 0
+    while not both.isEmpty():
+        joined = _joined_nodes(both, turn).checkpoint()
+        src, dst = (joined.select(F.col("node").alias(f"_{c}"), F.col("parent").alias(f"new_{c}")) for c in ("src", "dst"))
+        moved = both.join(src, both["src"] == src["_src"]).join(dst, both["dst"] == dst["_dst"])
+        both = moved.select(F.col("new_src").alias("src"), F.col("new_dst").alias("dst"))
+        both = both.where("src != dst").distinct().checkpoint()
+        groups = groups.join(joined.withColumnRenamed("node", "group"), "group", "left").select(
+            "node", F.coalesce("parent", "group").alias("group")
+        ).checkpoint()
+        turn += 1
+    smallest = groups.groupBy("group").agg(F.min("node").alias("label"))
+    return groups.join(smallest, "group").select("node", "label")
+
+
+def connected_components(spark: SparkSession, postings: DataFrame) -> DataFrame:
+    """Per account of any posting: account_rk, component_id (the smallest account it is
+    connected with through postings) and the component's size."""
+    labels = component_labels(
+        postings.select(F.col("credit_account_rk").alias("src"), F.col("debet_account_rk").alias("dst"))
+    )
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
+    return labels.join(sizes, "label").select(
+        F.col("node").alias("account_rk"), F.col("label").alias("component_id"), "size"
+    )
