@@ -112,6 +112,7 @@ def _candidates(members: DataFrame, labels: DataFrame | None, turn: int) -> Data
     leaders = members.groupBy("key").agg(
         F.array(F.min(drawn), F.max(drawn)).alias("leaders"), (F.min("label") != F.max("label")).alias("open")
     ).where("open").select("key", "leaders")
+    leaders = saved(leaders, "leaders")
     pairs = members.join(leaders, "key").select("doc", "label", F.explode("leaders").alias("leader"))
     pairs = pairs.where(F.col("label") != F.col("leader.label"))
     return pairs.groupBy(
@@ -139,6 +140,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     sets = linkable.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = sets.select(F.explode("bands").alias("key"), F.col("first").alias("doc"))
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Written first, so that the join reads both sides anew and can split a hot bucket.
+    shared = saved(shared, "shared-buckets")
     members = saved(buckets.join(shared, "key"), "buckets")
     asked = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = saved(plain.join(asked, "doc_id"), "candidate-texts")

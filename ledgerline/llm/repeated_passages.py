@@ -126,6 +126,8 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     keys = paths.groupBy("key").agg(
         F.count(F.lit(1)).alias("n"), (F.min("path") != F.max("path")).alias("branches")
     ).where("n > 1").select("key", "branches")
+    # Written first, so that the join reads both sides anew and can split a hot key.
+    keys = saved(keys, "repeated-keys")
     repeated = saved(paths.join(keys, "key"), "repeated-paths")
     span = lambda start, end: F.struct(start.cast("int").alias("start"), end.cast("int").alias("end"))
     whole = span(F.col("start"), F.col("start") + F.col("edges") + (width - 1)).alias("span")
@@ -143,6 +145,7 @@ def repeated_spans(docs: DataFrame, width: int) -> DataFrame:
     edges = plain.join(listed, "doc_id").select("doc_id", "text", "paths")
     edges = saved(edges.mapInArrow(_edges(width), "key bigint, edge bigint, doc_id bigint, start int"), "edges")
     shared = edges.groupBy("key", "edge").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key", "edge")
+    shared = saved(shared, "repeated-edges")
     single = edges.join(shared, ["key", "edge"]).select("doc_id", span(F.col("start"), F.col("start") + width).alias("span"))
 
     spans = repeated.where("NOT branches").select("doc_id", whole).union(copied.select("doc_id", whole)).union(single)
