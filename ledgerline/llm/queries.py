@@ -15,6 +15,7 @@ from ledgerline.llm import (
     language_id,
     near_duplicates,
     repeated_passages,
+    shared_bytes,
     source_mix,
     toxicity,
     url_filter,
@@ -40,6 +41,11 @@ def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), width=4, similarity=80)
 
 
+def shared_byte_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without 50-byte strings that an earlier document has too."""
+    return shared_bytes.without_shared_bytes(_table(spark, folder, "documents"), width=50).drop("kept")
+
+
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document is benchmark text, and of which items."""
     found = decontaminate.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
