@@ -2,7 +2,8 @@
 
 Every ``width``-byte string of a text has a key, its inner byte group with the smallest
 hash, and neighbouring strings with one key form a segment. Segments whose key occurs in
-one document only cannot repeat and are dropped at once; equal segments are merged. What
+one document only cannot repeat; a bit table of fixed size holds back most of them before
+anything is shuffled, a join the rest. Equal segments are merged. What
 is left under a key are segments that overlap in part. A suffix array brings their equal
 strings side by side, and adjacent common prefixes tell where ``width`` bytes agree.
 """
@@ -14,14 +15,18 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.saved import saved
-from ledgerline.llm.text_arrays import BYTE_VALUES, blocks, covered, minimizer_runs, range_hashes
+from ledgerline.llm.text_arrays import BYTE_VALUES, blocks, covered, minimizer_runs, mix, range_hashes
 
 KEY_BYTES = 20
 SORTED_BYTES = 1 << 20  # bytes of segments sorted together
+FILTER_BITS = 28  # 32 MB on every executor, for some 30 million shared keys
+PART_BITS = 20
+HELD_KEYS = 4_000_000
 CROWDED = 5000  # distinct segments of a key, beyond which its strings are matched one by one
 
 
@@ -100,12 +105,84 @@ def earliest_owners(segments: list[bytes], owners: np.ndarray, width: int) -> li
     return [least[c - s : c - width + 1] for s, c in zip(sizes, cuts, strict=True)]
 
 
-def _segments(width: int):
+def filter_place(key: np.ndarray) -> np.ndarray:
+    return (mix(key) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+
+def _key_places(width: int):
+    """The filter places of all keys, by part of the filter; twice those that several
+    documents have."""
+
+    def parts(held: list[np.ndarray]) -> pa.RecordBatch:
+        places, count = np.unique(np.concatenate(held), return_counts=True)
+        places = np.repeat(places, np.minimum(count, 2))
+        found, cuts = np.unique(places >> PART_BITS, return_index=True)
+        inner = pa.array((places & ((1 << PART_BITS) - 1)).astype(np.int32))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(places)).astype(np.int32)), inner)
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), lists], ["part", "places"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for _, _, block in blocks(batch.column("text")):
+                first, _, key = minimizer_runs(BYTE_VALUES[block.data], block.bounds, width, min(KEY_BYTES, width))
+                doc = np.searchsorted(block.bounds, first, "right") - 1
+                held.append(np.unique((doc << FILTER_BITS) + filter_place(key)) & ((1 << FILTER_BITS) - 1))
+                size += len(held[-1])
+                if size > HELD_KEYS:
+                    yield parts(held)
+                    held, size = [], 0
+        if size:
+            yield parts(held)
+
+    return run
+
+
+def _seen_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One bit for each place of a part: whether it came up more than once."""
+    part, once, twice = None, None, None
+    packed = lambda: pa.RecordBatch.from_arrays(
+        [pa.array([part], pa.int32()), pa.array([np.packbits(twice).tobytes()], pa.binary())], ["part", "bits"]
+    )
+    for batch in batches:
+        for number, places in zip(batch.column("part").to_pylist(), batch.column("places"), strict=True):
+            if number != part:
+                if part is not None:
+                    yield packed()
+                part, once, twice = number, np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool)
+            at = places.values.to_numpy()
+            twice[at[once[at]]] = True
+            twice[at[1:][at[1:] == at[:-1]]] = True
+            once[at] = True
+    if part is not None:
+        yield packed()
+
+
+def shared_key_filter(texts: DataFrame, width: int) -> np.ndarray:
+    """A table of 2**FILTER_BITS bits, set where keys of two or more documents fall.
+
+    Its size is fixed. A bit may be set by unlike keys, which lets needless segments
+    through; none that is shared is ever held back.
+    """
+    places = texts.select("text").mapInArrow(_key_places(width), "part int, places array<int>")
+    found = places.repartition("part").sortWithinPartitions("part").mapInArrow(_seen_twice, "part int, bits binary")
+    table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
+    for row in found.toLocalIterator():
+        start = row.part << (PART_BITS - 3)
+        table[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
+    return table
+
+
+def _segments(width: int, shared_keys: Broadcast):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared_keys.value
         for batch in batches:
             for low, _, block in blocks(batch.column("text")):
                 values = BYTE_VALUES[block.data]
                 first, count, key = minimizer_runs(values, block.bounds, width, min(KEY_BYTES, width))
+                place = filter_place(key)
+                likely = (table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1 > 0
+                first, count, key = first[likely], count[likely], key[likely]
                 path = range_hashes(values, first, first + count + width - 1)
                 doc = np.searchsorted(block.bounds, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
@@ -194,7 +271,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def shared_spans(docs: DataFrame, width: int) -> DataFrame:
     """doc_id and spans: byte ranges covered by strings that an earlier document has."""
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").where("doc_id IS NOT NULL AND text IS NOT NULL")
-    segments = plain.mapInArrow(_segments(width), "key bigint, path bigint, doc_id bigint, place bigint")
+    shared_keys = docs.sparkSession.sparkContext.broadcast(shared_key_filter(plain, width))
+    segments = plain.mapInArrow(_segments(width, shared_keys), "key bigint, path bigint, doc_id bigint, place bigint")
     keys = segments.groupBy("key").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), (F.min("path") != F.max("path")).alias("branches")
     )
