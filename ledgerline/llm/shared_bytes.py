@@ -304,11 +304,13 @@ def shared_spans(docs: DataFrame, width: int) -> DataFrame:
     ranges = ranges.union(known.select("key", "path", "from", (F.col("from") + width).alias("to")))
 
     # A segment's first document loses what earlier documents have of it, later ones lose all of it.
-    owners = distinct.select("key", "path", F.col("at.doc_id").alias("owner"))
-    owned = mixed.join(owners, ["key", "path"])
-    spans = spans.union(owned.where("doc_id > owner").select("doc_id", whole))
-    partly = owned.where("doc_id = owner").join(ranges, ["key", "path"])
-    spans = spans.union(partly.select("doc_id", span(start + F.col("from"), start + F.col("to"))))
+    parts = ranges.groupBy("key", "path").agg(F.collect_list(F.struct("from", "to")).alias("parts"))
+    owners = distinct.select("key", "path", F.col("at.doc_id").alias("owner")).join(parts, ["key", "path"], "left")
+    owned = mixed.join(saved(owners, "segment-owners"), ["key", "path"])
+    lost = F.when(F.col("doc_id") > F.col("owner"), F.array(whole)).otherwise(
+        F.transform("parts", lambda p: span(start + p["from"], start + p["to"]))
+    )
+    spans = spans.union(owned.select("doc_id", F.explode(lost).alias("span")))
     return spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
 
 
