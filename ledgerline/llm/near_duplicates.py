@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.saved import saved
@@ -21,6 +21,8 @@ from ledgerline.operators.graph import component_labels
 
 SLOTS, BAND = 80, 4  # sets with similarity 0.8 share one of the 20 bands in 99.997% of cases
 
+PARTNERS = 6  # checked for each document and round
+
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text: runs of ``width`` words with A-Z
@@ -129,9 +131,10 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     included, and rows without a doc_id are linked with nothing. doc_id is expected to be
     unique; rows that repeat one are judged one by one.
 
-    Equal sets are merged before anything else. Rounds of candidates then go on until
-    one brings no new link: the first checks each document's likeliest partner only, the
-    later ones all pairs drawn from buckets that still hold more than one component.
+    Equal sets are merged before anything else. Rounds of candidates, drawn from buckets
+    that still hold more than one component, then go on until one brings no new link. A
+    round checks the partners with which a document shares most buckets: first one, then
+    ``PARTNERS`` each time. What a round leaves out is up for the next.
     """
     plain = docs.select("doc_id", "text")
     schema = "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>"
@@ -150,11 +153,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     turn = 0
     while True:
         pairs = _candidates(members, labels, turn)
-        if tested is None:
-            best = pairs.groupBy("b").agg(F.max(F.struct("shared", "a"))["a"].alias("a"))
-            pairs = best.select("a", "b")
-        else:
-            pairs = pairs.select("a", "b").join(tested, ["a", "b"], "left_anti")
+        if tested is not None:
+            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+        likeliest = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+        pairs = pairs.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= (PARTNERS if turn else 1))
+        pairs = pairs.select("a", "b")
         pairs = saved(pairs, "candidates")
         if pairs.isEmpty():
             break
