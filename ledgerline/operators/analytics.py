@@ -152,6 +152,20 @@ def daily_posting_totals(valued: DataFrame) -> DataFrame:
     )
 
 
+def daily_trial_balance_check(valued: DataFrame) -> DataFrame:
+    """Per posting date: whether debits equal credits in roubles over the postings whose
+    two accounts are in one currency, with the sums and their difference."""
+    zero_if_null = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(WIDE)
+    days = valued.where(F.col("d_currency_rk") == F.col("c_currency_rk")).groupBy("oper_date").agg(
+        F.count(F.lit(1)).alias("postings"),
+        zero_if_null("d_amount_rub").alias("debit_rub"),
+        zero_if_null("c_amount_rub").alias("credit_rub"),
+    )
+    return days.withColumn("difference", (F.col("debit_rub") - F.col("credit_rub")).cast(WIDE)).withColumn(
+        "balanced", F.col("difference") == 0
+    )
+
+
 def ledger_correspondence(valued: DataFrame) -> DataFrame:
     """Monthly flows between debit and credit ledger accounts (first five characters
     of the account number valid on the posting date; null when none is valid)."""
@@ -314,10 +328,15 @@ def approx_debit_quantiles(valued: DataFrame, accuracy: int = 10000) -> DataFram
         ledger_prefix(F.col("d_account_number")).alias("debit_ledger"),
         F.col("d_amount_rub").alias("v"),
     )
-    q = F.percentile_approx("v", [0.5, 0.99], accuracy)
-    return legs.groupBy("month", "debit_ledger").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
-        "month", "debit_ledger", "n",
-        measure(F.col("q")[0]).alias("p50"), measure(F.col("q")[1]).alias("p99"),
+    value = F.col("v").cast("double")
+    q = F.percentile_approx(value, [0.5, 0.99], accuracy)
+    found = legs.groupBy("month", "debit_ledger").agg(F.count(F.lit(1)).alias("n"), q.alias("q"))
+    found = found.withColumnsRenamed({"month": "_month", "debit_ledger": "_ledger"})
+    same = (legs["month"] == found["_month"]) & legs["debit_ledger"].eqNullSafe(found["_ledger"])
+    # Quantiles are found as doubles; the group's own value behind each is exact.
+    exact = lambda k: measure(F.min(F.when(value == F.col("q")[k], F.col("v"))))
+    return legs.join(found, same).groupBy("month", "debit_ledger").agg(
+        F.max("n").alias("n"), exact(0).alias("p50"), exact(1).alias("p99")
     )
 
 

@@ -43,7 +43,7 @@ def opening_balance(balances: DataFrame, rates: DataFrame, calendar: RateCalenda
 def balance_accounts(accounts: DataFrame) -> DataFrame:
     """Accounts that get a daily balance: one row per account typed active or
     passive, with its currency and sign.  Versions must agree on currency and type;
-    a disagreement raises when the row is used."""
+    a disagreement raises, whichever columns are used."""
     typed = accounts.where(F.col("char_type").isin(ACTIVE, PASSIVE)).select(
         "account_rk", "currency_rk", account_sign(F.col("char_type")).alias("sign")
     ).distinct()
@@ -52,13 +52,9 @@ def balance_accounts(accounts: DataFrame) -> DataFrame:
         F.max("currency_rk").alias("currency_rk"),
         F.max("sign").alias("sign"),
     )
-    return grouped.select(
-        "account_rk",
-        F.when(F.col("versions") > 1, F.raise_error(F.lit(VERSION_CONFLICT)))
-        .otherwise(F.col("currency_rk"))
-        .alias("currency_rk"),
-        "sign",
-    )
+    # As a filter the check survives column pruning.
+    agrees = F.when(F.col("versions") > 1, F.raise_error(F.lit(VERSION_CONFLICT)).cast("boolean"))
+    return grouped.where(agrees.otherwise(F.lit(True))).select("account_rk", "currency_rk", "sign")
 
 
 def uncovered_days(spark: SparkSession, accounts: DataFrame, lo, hi) -> DataFrame:

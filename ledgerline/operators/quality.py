@@ -106,7 +106,7 @@ def account_number_check(accounts: DataFrame, ledger_accounts: DataFrame) -> Dat
         "account_number",
         "currency_code",
         (F.char_length("account_number") != 20).alias("bad_length"),
-        (~F.col("account_number").rlike("^[0-9]*$")).alias("non_digit"),
+        F.col("account_number").rlike("[^0-9]").alias("non_digit"),
         F.col("_key").isNull().alias("unknown_ledger"),
         (
             ~rouble_norm(F.substring("account_number", 6, 3)).eqNullSafe(rouble_norm(F.col("currency_code")))
@@ -139,8 +139,11 @@ def account_version_conflicts(accounts: DataFrame) -> DataFrame:
     w = Window.partitionBy("account_rk").orderBy("data_actual_date", "data_actual_end_date")
     # A row overlaps an earlier-starting one when it starts before the latest end
     # seen so far (rows ordered by start).
-    prev_end = F.max("data_actual_end_date").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = rows.withColumn("_overlap", F.coalesce(F.col("data_actual_date") <= prev_end, F.lit(False)))
+    # A row that ends before it starts covers no day and overlaps nothing.
+    covers = F.col("data_actual_date") <= F.col("data_actual_end_date")
+    ends = F.when(covers, F.col("data_actual_end_date"))
+    prev_end = F.max(ends).over(w.rowsBetween(Window.unboundedPreceding, -1))
+    flagged = rows.withColumn("_overlap", F.coalesce(covers & (F.col("data_actual_date") <= prev_end), F.lit(False)))
     return (
         flagged.groupBy("account_rk")
         .agg(

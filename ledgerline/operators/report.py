@@ -130,8 +130,10 @@ def form101(
     grouped = facts.groupBy("from_date", "to_date", *GROUP).agg(*aggs)
 
     led = ledger_keys(ledger_accounts)
-    used = members.select("chapter", "ledger_account").distinct()
-    empty = led.join(used, ["chapter", "ledger_account"], "left_anti").select(
+    used = members.select(F.col("chapter").alias("_chapter"), F.col("ledger_account").alias("_ledger")).distinct()
+    # A chapter may be null on both sides.
+    same = led["chapter"].eqNullSafe(used["_chapter"]) & (led["ledger_account"] == used["_ledger"])
+    empty = led.join(used, same, "left_anti").select(
         "chapter",
         "ledger_account",
         F.lit(None).cast("string").alias("characteristic"),

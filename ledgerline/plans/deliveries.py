@@ -122,7 +122,7 @@ def late_posting_recompute(spark: SparkSession, folder: str) -> DataFrame:
         .select("oper_date").distinct().collect()
     )
     if not affected:
-        return wh.balance.read()
+        return wh.balance.read().where(F.col("on_date").between(F.lit(hy.RANGE_START), F.lit(hy.RANGE_END)))
     combined = distinct_postings(t.postings().unionByName(new))
     jobs.replace_turnover_days(wh, combined, t.balances(), t.exchange_rates(), affected)
     return jobs.write_balances(spark, wh, t.accounts(), affected[0], hy.RANGE_END).unionByName(

@@ -8,7 +8,6 @@ folder under the session's checkpoint root and return what they wrote, read back
 """
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -162,6 +161,7 @@ def rate_lookup(spark: SparkSession, folder: str) -> DataFrame:
 def daily_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Balances of 2018-01-01 from the seed and that day's turnover."""
     t = tables(spark, folder)
+    jobs.check_validity(spark, t.accounts(), BALANCE_DAY, BALANCE_DAY)
     wh = warehouse(spark, "balance-day")
     jobs.write_opening_balance(wh, t.balances(), t.exchange_rates())
     jobs.write_turnover(wh, t.postings(), t.balances(), t.exchange_rates(), BALANCE_DAY, BALANCE_DAY)
@@ -169,16 +169,11 @@ def daily_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_marts(spark: SparkSession, t: LedgerTables, wh: Warehouse, chunk_days=None) -> DataFrame:
-    """Opening balances and turnover (independent, so run as concurrent jobs), then
-    the running balances that read both."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        steps = [
-            pool.submit(jobs.write_opening_balance, wh, t.balances(), t.exchange_rates()),
-            pool.submit(jobs.write_turnover, wh, t.postings(), t.balances(), t.exchange_rates(),
-                        RANGE_START, RANGE_END),
-        ]
-        for step in steps:
-            step.result()
+    """Opening balances, turnover, then the running balances that read both.  Nothing is
+    written if a day has no valid account version, and a failed step ends the run."""
+    jobs.check_validity(spark, t.accounts(), RANGE_START, RANGE_END)
+    jobs.write_opening_balance(wh, t.balances(), t.exchange_rates())
+    jobs.write_turnover(wh, t.postings(), t.balances(), t.exchange_rates(), RANGE_START, RANGE_END)
     return jobs.write_balances(spark, wh, t.accounts(), RANGE_START, RANGE_END, chunk_days=chunk_days)
 
 

@@ -150,6 +150,11 @@ def daily_posting_totals(spark: SparkSession, folder: str) -> DataFrame:
     return an.daily_posting_totals(_valued(spark, folder))
 
 
+def daily_trial_balance_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each day's debit and credit turnover agree, currency by currency."""
+    return an.daily_trial_balance_check(_valued(spark, folder))
+
+
 def ledger_correspondence(spark: SparkSession, folder: str) -> DataFrame:
     return an.ledger_correspondence(_valued(spark, folder, hy.RANGE_START, hy.RANGE_END))
 
@@ -244,17 +249,16 @@ def audit_purge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- forecasting and scoring -------------------------------------------------------
-FORECAST_HISTORY_FROM = dt.date(2018, 4, 1)
 FORECAST_DAY = dt.date(2018, 7, 31)
 
 
 def balance_forecast(spark: SparkSession, folder: str) -> DataFrame:
     """Each ledger account's rouble balance on 2018-07-31, extrapolated from the
-    trend of its daily balances over the last quarter of the half year."""
+    trend of its daily balances over the half year."""
     t = _t(spark, folder)
     return an.ledger_balance_forecast(
         hy.balance_rows(spark, t), dim.prefix_join(t.accounts(), t.ledger_accounts()),
-        FORECAST_HISTORY_FROM, FORECAST_DAY,
+        hy.RANGE_START, FORECAST_DAY,
     )
 
 

@@ -72,7 +72,6 @@ def write_balances(
     hi,
     chunk_days: int | None = None,
     resume: bool = False,
-    max_chunks: int | None = None,
 ) -> DataFrame:
     """Running balances for [lo, hi], seeded from the balance mart at lo - 1 and
     built from the turnover mart.
@@ -81,8 +80,7 @@ def write_balances(
     written in chunks of ``chunk_days`` (all at once by default); each chunk commits
     atomically and is seeded from the committed day before it, so a run stopped at
     any moment can be resumed (``resume``) after its last complete day and ends
-    with the same rows as an uninterrupted run.  ``max_chunks`` bounds the work of
-    one invocation.
+    with the same rows as an uninterrupted run.
     """
     lo, hi = as_date(lo), as_date(hi)
     check_validity(spark, accounts, lo, hi)
@@ -93,9 +91,8 @@ def write_balances(
             start = done + dt.timedelta(days=1)
     accounts_set = bal.balance_accounts(accounts.dropDuplicates())
     step = chunk_days or (hi - lo).days + 1
-    chunks = 0
     a = start
-    while a <= hi and (max_chunks is None or chunks < max_chunks):
+    while a <= hi:
         b = min(hi, a + dt.timedelta(days=step - 1))
         seed_day = a - dt.timedelta(days=1)
         seed = wh.balance.read().where(F.col("on_date") == F.lit(seed_day))
@@ -103,7 +100,6 @@ def write_balances(
         rows = bal.running_balances(spark, accounts_set, seed, moves, a, b)
         with wh.step("dm_account_balance_f", f"Balances written for {a} to {b}"):
             wh.balance.replace_parts(rows, days_of(a, b), note=f"balances {a}..{b}")
-        chunks += 1
         a = b + dt.timedelta(days=1)
     return wh.balance.read().where(between("on_date", lo, hi))
 

@@ -73,7 +73,7 @@ def load_extract(wh: Warehouse, lines: DataFrame, extract: str) -> tuple[int, in
 
 def load_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame, parallel: int = 6) -> DataFrame:
     """Load every extract present in a delivery; extracts absent from it leave their
-    tables unchanged.  Returns one row per loaded table with its counts."""
+    tables unchanged.  Returns one row per table with its counts, zeros if not delivered."""
     present = delivered_extracts(lines)
     unknown = [e for e in present if e not in BY_EXTRACT]
     if unknown:
@@ -83,5 +83,6 @@ def load_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame, parallel
     # driver threads; shared tables (quarantine, audit log) commit under a lock.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
         counts = list(pool.map(lambda e: load_extract(wh, lines, e), todo))
-    rows = [(BY_EXTRACT[e].name, loaded, quarantined) for e, (loaded, quarantined) in zip(todo, counts)]
+    found = dict(zip(todo, counts))
+    rows = [(s.name, *found.get(s.extract, (0, 0))) for s in DETAIL_TABLES]
     return spark.createDataFrame(rows, "table_name string, loaded_rows long, quarantined_rows long")

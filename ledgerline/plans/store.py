@@ -152,10 +152,10 @@ class VersionedTable:
         return out
 
     # -- writes --------------------------------------------------------------
-    def stage(self, df: DataFrame) -> str:
+    def stage(self, df: DataFrame, key: str = "") -> str:
         """Write rows to a new folder without committing them (the first half of a
         two-phase write); readers do not see them until a commit names the folder."""
-        folder = f"data/{dt.datetime.now().strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}"
+        folder = f"data/{dt.datetime.now().strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}{key}"
         out = df.select(*self.schema.fieldNames())
         if self.partition is not None:
             # Rebalance lets AQE cut each partition value into files of the advisory
@@ -205,11 +205,15 @@ class VersionedTable:
             seq, _ = self._latest()
             self._commit(seq, new_parts, note)
 
-    def append(self, df: DataFrame, note: str = "") -> None:
-        """Add rows to an unpartitioned table."""
+    def append(self, df: DataFrame, note: str = "", key: str = "") -> None:
+        """Add rows to an unpartitioned table.  Rows with a ``key`` are added once: if
+        the table already holds an append with that key, nothing happens."""
         if self.partition is not None:
             raise ValueError("append is for unpartitioned tables")
-        folder = self._write_folder(df)
+        key = f"-{key}" if key else ""
+        if key and any(f.endswith(key) for f in self.parts().get(ALL, [])):
+            return
+        folder = self._write_folder(df, key)
         with _lock_for(self.path):
             seq, parts = self._latest()
             parts.setdefault(ALL, []).append(folder)

@@ -9,6 +9,7 @@ rewrites the same values instead of adding them twice.
 """
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -173,6 +174,11 @@ def current_balances(accounts_set: DataFrame, opening: DataFrame, sums: DataFram
     )
 
 
+def stream_key(checkpoint: str, batch_id: int) -> str:
+    """Names a micro-batch of one stream among those of all streams."""
+    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+
+
 # -- late postings ----------------------------------------------------------------
 LATE_SCHEMA = (
     "batch_id long, oper_date date, credit_account_rk long, debet_account_rk long, "
@@ -205,7 +211,7 @@ def late_posting_stream(
                 F.lit(wm).alias("watermark"),
                 F.datediff(F.lit(wm), F.col("oper_date")).alias("days_late"),
             )
-            late.append(flagged, note=f"batch {batch_id}")
+            late.append(flagged, note=f"batch {batch_id}", key=stream_key(checkpoint, batch_id))
         batch_max = batch.agg(F.max("oper_date")).first()[0]
         newest = max([d for d in (previous, batch_max) if d is not None], default=None)
         marks.append(
@@ -225,17 +231,16 @@ def audited_load_stream(
     stream: DataFrame, target: VersionedTable, wh: Warehouse, checkpoint: str
 ) -> StreamingQuery:
     """Append each micro-batch of postings to ``target`` and write one audit row per
-    finished batch with its timing and row count.  A replayed batch id is skipped."""
+    finished batch with its timing and row count.  A replayed batch adds its rows and its
+    audit row once; batches are told apart by the stream's checkpoint folder."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        marker = f"batch {batch_id}"
-        seen = wh.audit_rows().where(F.col("message").startswith(F.lit(marker + ":"))).limit(1).count()
-        if seen:
+        key = stream_key(checkpoint, batch_id)
+        if not wh.audit_rows().where(F.col("message").endswith(f"[{key}]")).isEmpty():
             return
         start = dt.datetime.now()
-        target.append(batch, note=marker)
-        rows = target.read().count()
-        wh.audit(start, "postings", f"{marker}: {batch.count()} rows appended, table holds {rows}")
+        target.append(batch, note=f"batch {batch_id}", key=key)
+        wh.audit(start, "postings", f"batch {batch_id}: {batch.count()} rows appended [{key}]")
 
     return (
         stream.writeStream.option("checkpointLocation", checkpoint)

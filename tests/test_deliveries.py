@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from compare import data_dir
 from ledgerline.operators.upsert import last_line_wins, merge
 from ledgerline.plans.loads import batch_rows, load_delivery, merged_table, seed_detail_layer
 from ledgerline.plans.warehouse import Warehouse
@@ -12,7 +13,6 @@ from ledgerline.schemas import ACCOUNTS, BALANCES, CURRENCIES, LEDGER_ACCOUNTS,
 from ledgerline.sources.extracts import bad_lines, parse_extract, posting_dates
 from ledgerline.sources.tables import LedgerTables
 
-from conftest import data_dir
 
 D = dt.date
 DIR = "incoming/2018-07-02"

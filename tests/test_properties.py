@@ -2,8 +2,10 @@
 
 import collections
 import datetime as dt
+import random
 from decimal import Decimal
 
+from compare import data_dir
 from pyspark.sql import functions as F
 
 from ledgerline.operators import audit, quality
@@ -18,7 +20,6 @@ from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import REPORT_MART, TURNOVER_MART
 from ledgerline.sources import csv_files
 
-from conftest import data_dir
 
 D = dt.date
 
@@ -92,7 +93,7 @@ def test_resumed_balance_run_equals_one_run(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "wh"))
     jobs.write_opening_balance(wh, t.balances(), t.exchange_rates())
     jobs.write_turnover(wh, t.postings(), t.balances(), t.exchange_rates(), lo, hi)
-    jobs.write_balances(spark, wh, t.accounts(), lo, hi, chunk_days=20, max_chunks=1)
+    jobs.write_balances(spark, wh, t.accounts(), lo, D(2018, 1, 20), chunk_days=20)
     assert jobs.committed_prefix_end(wh, lo, hi) == D(2018, 1, 20)
     jobs.write_balances(spark, wh, t.accounts(), lo, hi, chunk_days=20, resume=True)
     got = wh.balance.read().where(F.col("on_date").between(lo, hi))
@@ -179,13 +180,17 @@ def test_audit_purge_keeps_nulls_and_unmatched_rows(spark):
 
 
 def test_components_of_a_long_chain(spark):
-    n = 200
+    n = 1000
+    # Accounts numbered at random, so that no order of theirs helps along the chain.
+    order = list(range(n))
+    random.Random(3).shuffle(order)
+    number = F.array(*map(F.lit, order))
     postings = spark.range(n - 1).select(
-        F.lit(D(2018, 1, 1)).alias("oper_date"), F.col("id").alias("credit_account_rk"),
-        (F.col("id") + 1).alias("debet_account_rk"),
+        F.lit(D(2018, 1, 1)).alias("oper_date"), number[F.col("id").cast("int")].cast("long").alias("credit_account_rk"),
+        number[(F.col("id") + 1).cast("int")].cast("long").alias("debet_account_rk"),
         F.lit(None).cast("decimal(19,2)").alias("credit_amount"), F.lit(None).cast("decimal(19,2)").alias("debet_amount"),
     )
-    got = connected_components(spark, postings, max_rounds=30).collect()
+    got = connected_components(spark, postings).collect()
     assert len(got) == n and {(r.component_id, r.size) for r in got} == {(0, n)}
 
 
@@ -217,3 +222,25 @@ def test_compaction_keeps_the_rows_and_empty_days(spark, tmp_path):
     assert rows(table.read()) == before
     assert len({f for fs in table.parts().values() for f in fs}) == 1
     assert table.parts()["2018-01-02"]
+
+
+def test_trial_balance_check_equals_summed_legs(spark):
+    from ledgerline.plans import inspections
+
+    folder = data_dir("sf0.001")
+    legs = collections.defaultdict(dict)
+    counts = collections.Counter()
+    for r in inspections.posting_leg_valuation(spark, folder).collect():
+        key = (r.oper_date, r.credit_account_rk, r.debet_account_rk, r.credit_amount, r.debet_amount)
+        legs[key][r.leg] = r
+    sums = collections.defaultdict(lambda: [Decimal(0), Decimal(0)])
+    for key, both in legs.items():
+        debit, credit = both["debit"], both["credit"]
+        if debit.currency_rk is not None and debit.currency_rk == credit.currency_rk:
+            counts[key[0]] += 1
+            sums[key[0]][0] += debit.amount_rub or 0
+            sums[key[0]][1] += credit.amount_rub or 0
+    got = {r.oper_date: r for r in inspections.daily_trial_balance_check(spark, folder).collect()}
+    assert got and {d: r.postings for d, r in got.items()} == dict(counts)
+    for day, (debit, credit) in sums.items():
+        assert (got[day].debit_rub, got[day].credit_rub, got[day].balanced) == (debit, credit, debit == credit)
