@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.llm.saved import saved
 from ledgerline.llm.text_arrays import LOWER_VALUES, blocks, mix, range_hashes, window_hashes
-from ledgerline.operators.graph import component_labels
+from ledgerline.operators.graph import component_labels, tasks_for
 
 SLOTS, BAND = 80, 4  # sets with similarity 0.8 share one of the 20 bands in 99.997% of cases
 
@@ -97,7 +97,21 @@ def _confirmed(width: int, similarity: int):
     return run
 
 
-def _candidates(members: DataFrame, labels: DataFrame | None, turn: int) -> DataFrame:
+def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
+    """node, label: the components after ``links`` (a, b) joined those of ``labels``."""
+    if labels is None:
+        return component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    for end in ("a", "b"):
+        known = labels.select(F.col("node").alias(end), "label")
+        links = links.join(known, end, "left").withColumn(end, F.coalesce("label", end)).drop("label")
+    moved = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    # A label names itself, so only documents that had no link before are new here.
+    nodes = labels.union(moved.select("node", F.col("node").alias("label"))).distinct()
+    moved = moved.select(F.col("node").alias("label"), F.col("label").alias("now"))
+    return nodes.join(moved, "label", "left").select("node", F.coalesce("now", "label").alias("label"))
+
+
+def _candidates(members: DataFrame, labels: DataFrame | None, turn: int, tasks: int) -> DataFrame:
     """Pairs (a, b, shared) of documents in different components that share buckets.
 
     In each bucket two documents, drawn by a hash, are held against all others, so a
@@ -107,19 +121,19 @@ def _candidates(members: DataFrame, labels: DataFrame | None, turn: int) -> Data
     if labels is not None:
         members = members.join(labels, members["doc"] == labels["node"], "left").select(
             "key", "doc", F.coalesce("label", "doc").alias("label")
-        )
+        ).coalesce(tasks)
     else:
         members = members.withColumn("label", F.col("doc"))
     drawn = F.struct(F.xxhash64("doc", "key", F.lit(turn)).alias("turn"), "doc", "label")
     leaders = members.groupBy("key").agg(
         F.array(F.min(drawn), F.max(drawn)).alias("leaders"), (F.min("label") != F.max("label")).alias("open")
     ).where("open").select("key", "leaders")
-    leaders = saved(leaders, "leaders")
+    leaders = saved(leaders.coalesce(tasks), "leaders")
     pairs = members.join(leaders, "key").select("doc", "label", F.explode("leaders").alias("leader"))
-    pairs = pairs.where(F.col("label") != F.col("leader.label"))
+    pairs = pairs.where(F.col("label") != F.col("leader.label")).coalesce(tasks)
     return pairs.groupBy(
         F.least("doc", "leader.doc").alias("a"), F.greatest("doc", "leader.doc").alias("b")
-    ).agg(F.count(F.lit(1)).alias("shared"))
+    ).agg(F.count(F.lit(1)).alias("shared")).coalesce(tasks)
 
 
 def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80) -> DataFrame:
@@ -149,16 +163,15 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     asked = members.select(F.col("doc").alias("doc_id")).distinct()
     texts = saved(plain.join(asked, "doc_id"), "candidate-texts")
 
-    links = labels = tested = None
-    turn = 0
+    labels = tested = None
+    turn, tasks = 0, tasks_for(members.count())
     while True:
-        pairs = _candidates(members, labels, turn)
+        pairs = _candidates(members, labels, turn, tasks)
         if tested is not None:
-            pairs = pairs.join(tested, ["a", "b"], "left_anti")
+            pairs = pairs.join(tested, ["a", "b"], "left_anti").coalesce(tasks)
         likeliest = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
         pairs = pairs.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= (PARTNERS if turn else 1))
-        pairs = pairs.select("a", "b")
-        pairs = saved(pairs, "candidates")
+        pairs = saved(pairs.select("a", "b").coalesce(tasks), "candidates")
         if pairs.isEmpty():
             break
         both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
@@ -168,8 +181,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
         tested = pairs if tested is None else tested.union(pairs)
         if turn and new.isEmpty():
             break
-        links = new if links is None else links.union(new)
-        labels = component_labels(links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+        labels = saved(_merged(labels, new).coalesce(tasks), "labels")
         turn += 1
 
     firsts = sets.select("set_id", "first")
