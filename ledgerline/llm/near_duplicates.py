@@ -112,27 +112,33 @@ def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
 
 
 def _candidates(members: DataFrame, labels: DataFrame | None, turn: int, tasks: int) -> DataFrame:
-    """Pairs (a, b, shared) of documents in different components that share buckets.
-
-    In each bucket two documents, drawn by a hash, are held against all others, so a
-    bucket costs two pairs a member however large it is; buckets of up to three members
-    are covered completely. ``shared`` counts the buckets in which a pair was drawn.
+    """Pairs of documents in different components that share buckets: doc, the smaller
+    and the greater id (a, b) of it and its partner, and shared.
+
+    In each bucket its most central document and two drawn by a hash are held against
+    all others, so a bucket costs three pairs a member however large it is. Most central
+    is who meets most documents in all its buckets: of many altered copies of a text, that
+    is the one closest to it, which links to all that link to any. ``shared`` counts the
+    buckets in which a pair was drawn.
     """
     if labels is not None:
         members = members.join(labels, members["doc"] == labels["node"], "left").select(
-            "key", "doc", F.coalesce("label", "doc").alias("label")
+            "key", "doc", "met", F.coalesce("label", "doc").alias("label")
         ).coalesce(tasks)
     else:
         members = members.withColumn("label", F.col("doc"))
-    drawn = F.struct(F.xxhash64("doc", "key", F.lit(turn)).alias("turn"), "doc", "label")
+    leader, drawn = F.struct("doc", "label"), F.xxhash64("doc", "key", F.lit(turn))
     leaders = members.groupBy("key").agg(
-        F.array(F.min(drawn), F.max(drawn)).alias("leaders"), (F.min("label") != F.max("label")).alias("open")
+        F.array_distinct(
+            F.array(F.max_by(leader, F.struct("met", "doc")), F.min_by(leader, drawn), F.max_by(leader, drawn))
+        ).alias("leaders"),
+        (F.min("label") != F.max("label")).alias("open"),
     ).where("open").select("key", "leaders")
     leaders = saved(leaders.coalesce(tasks), "leaders")
     pairs = members.join(leaders, "key").select("doc", "label", F.explode("leaders").alias("leader"))
     pairs = pairs.where(F.col("label") != F.col("leader.label")).coalesce(tasks)
     return pairs.groupBy(
-        F.least("doc", "leader.doc").alias("a"), F.greatest("doc", "leader.doc").alias("b")
+        "doc", F.least("doc", "leader.doc").alias("a"), F.greatest("doc", "leader.doc").alias("b")
     ).agg(F.count(F.lit(1)).alias("shared")).coalesce(tasks)
 
 
@@ -156,12 +162,13 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
     sets = linkable.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
     buckets = sets.select(F.explode("bands").alias("key"), F.col("first").alias("doc"))
-    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Written first, so that the join reads both sides anew and can split a hot bucket.
     shared = saved(shared, "shared-buckets")
-    members = saved(buckets.join(shared, "key"), "buckets")
-    asked = members.select(F.col("doc").alias("doc_id")).distinct()
-    texts = saved(plain.join(asked, "doc_id"), "candidate-texts")
+    members = saved(buckets.join(shared, "key"), "shared-members")
+    met = saved(members.groupBy("doc").agg(F.sum("n").alias("met")), "met")
+    members = saved(members.drop("n").join(met, "doc"), "buckets")
+    texts = saved(plain.join(met.select(F.col("doc").alias("doc_id")), "doc_id"), "candidate-texts")
 
     labels = tested = None
     turn, tasks = 0, tasks_for(members.count())
@@ -169,9 +176,9 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
         pairs = _candidates(members, labels, turn, tasks)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti").coalesce(tasks)
-        likeliest = Window.partitionBy("b").orderBy(F.desc("shared"), "a")
+        likeliest = Window.partitionBy("doc").orderBy(F.desc("shared"), "a", "b")
         pairs = pairs.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= (PARTNERS if turn else 1))
-        pairs = saved(pairs.select("a", "b").coalesce(tasks), "candidates")
+        pairs = saved(pairs.select("a", "b").distinct().coalesce(tasks), "candidates")
         if pairs.isEmpty():
             break
         both = pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a").join(
