@@ -154,7 +154,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     Equal sets are merged before anything else. Rounds of candidates, drawn from buckets
     that still hold more than one component, then go on until one brings no new link. A
     round checks the partners with which a document shares most buckets: first one, then
-    ``PARTNERS`` each time. What a round leaves out is up for the next.
+    ``PARTNERS`` each time. What a round leaves out is up for the next. In groups of thousands
+    whose members are barely similar enough, a document with few links can be missed.
     """
     plain = docs.select("doc_id", "text")
     schema = "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>"
