@@ -1,8 +1,9 @@
 """Groups of near-duplicate documents: SuperMinHash, banding, exact check, components.
 
 A document is the set of its distinct word shingles. SuperMinHash signatures, cut into
-bands, bring similar sets into common buckets. Candidates from the buckets are checked
-on the full sets, and checked links join documents to components.
+bands, bring similar sets into common buckets. Likely pairs from the buckets are checked
+on the full sets first and join most documents to components. Then every pair left between
+two components of a bucket is compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,10 @@ from ledgerline.operators.graph import component_labels, tasks_for
 
 SLOTS, BAND = 80, 4  # sets with similarity 0.8 share one of the 20 bands in 99.997% of cases
 
-PARTNERS = 6  # checked for each document and round
+PARTNERS = (1, 6)  # checked for each document in each round of likely pairs
+
+TILE, TILE_SHINGLES = 512, 4_000_000  # the most documents and shingles on a side of a tile, about
+GROUP = 2_000  # rows of tiles compared in one call
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -97,6 +101,77 @@ def _confirmed(width: int, similarity: int):
     return run
 
 
+def _linked(width: int, similarity: int):
+    def run(table: pa.Table) -> pa.Table:
+        sets = list(shingle_sets(table.column("text").combine_chunks(), width))
+        sizes = np.array([len(x) for x in sets])
+        tile, label, outside = (table.column(c).to_numpy() for c in ("tile", "label", "outside"))
+        order = np.argsort(tile, kind="stable")
+        links = []
+        for rows in np.split(order, np.flatnonzero(np.diff(tile[order])) + 1):
+            members = rows[~outside[rows]]
+            if not len(members):
+                continue
+            shingles, owner = np.concatenate([sets[m] for m in members]), np.repeat(np.arange(len(members)), sizes[members])
+            by_value = np.argsort(shingles)
+            shingles, owner = shingles[by_value], owner[by_value]
+            for row in rows[outside[rows]]:
+                low, high = (np.searchsorted(shingles, sets[row], side) for side in ("left", "right"))
+                runs = high - low
+                at = np.arange(runs.sum()) + np.repeat(low - np.cumsum(runs) + runs, runs)
+                common = np.bincount(owner[at], minlength=len(members))
+                near = (common > 0) & (100 * common >= similarity * (sizes[row] + sizes[members] - common))
+                links += [(label[row], other) for other in np.unique(label[members[near]]) if other != label[row]]
+        a, b = zip(*set(links), strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    return run
+
+
+def _labelled(members: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """``members`` with the component of each document, itself if it has no link."""
+    if labels is None:
+        return members.withColumn("label", F.col("doc"))
+    known = members.join(labels, members["doc"] == labels["node"], "left")
+    return known.select(*members.columns, F.coalesce("label", "doc").alias("label"))
+
+
+def _remaining_links(members: DataFrame, texts: DataFrame, width: int, similarity: int) -> DataFrame:
+    """a, b: the components that any two similar documents of a common bucket link.
+
+    Of two documents in different components, at least one is outside the largest
+    component of their bucket. So those outside are compared with all members. A bucket is
+    cut into tiles, each with a part of either side, so a large one is spread over tasks
+    and costs few rows; pairs exist only inside a tile.
+    """
+    parts = members.groupBy("key", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
+    cuts = lambda n, size: F.ceil(F.greatest(n / TILE, size / TILE_SHINGLES)).cast("int")
+    largest = F.max(F.struct("n", "size", "label"))
+    whole = parts.groupBy("key").agg(F.sum("n").alias("n"), F.sum("size").alias("size"), largest.alias("top")).where("n > top.n")
+    whole = saved(whole.select(
+        "key",
+        F.col("top.label").alias("top"),
+        cuts(F.col("n"), F.col("size")).alias("across"),
+        cuts(F.col("n") - F.col("top.n"), F.col("size") - F.col("top.size")).alias("down"),
+    ), "open-buckets")
+    tile = lambda row, column: F.xxhash64("key", row, column)
+    own = lambda parts, salt: F.pmod(F.xxhash64("doc", F.lit(salt)), F.col(parts)).cast("int")
+    each = lambda parts: F.sequence(F.lit(0), F.col(parts) - 1)
+    sides = F.concat(
+        F.transform(each("down"), lambda i: F.struct(tile(i, own("across", 1)).alias("tile"), F.lit(False).alias("outside"))),
+        F.when(
+            F.col("label") != F.col("top"),
+            F.transform(each("across"), lambda i: F.struct(tile(own("down", 2), i).alias("tile"), F.lit(True).alias("outside"))),
+        ).otherwise(F.array()),
+    )
+    rows = saved(members.join(whole, "key").select("doc", "label", F.inline(sides)), "tiles")
+    groups = 1 + rows.count() // GROUP
+    rows = rows.join(texts, rows["doc"] == texts["doc_id"]).select(
+        F.pmod(F.xxhash64("tile"), F.lit(groups)).alias("group"), "tile", "label", "outside", "text"
+    )
+    return rows.groupBy("group").applyInArrow(_linked(width, similarity), "a bigint, b bigint").distinct()
+
+
 def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     """node, label: the components after ``links`` (a, b) joined those of ``labels``."""
     if labels is None:
@@ -111,8 +186,8 @@ def _merged(labels: DataFrame | None, links: DataFrame) -> DataFrame:
     return nodes.join(moved, "label", "left").select("node", F.coalesce("now", "label").alias("label"))
 
 
-def _candidates(members: DataFrame, labels: DataFrame | None, turn: int, tasks: int) -> DataFrame:
-    """Pairs of documents in different components that share buckets: doc, the smaller
+def _candidates(members: DataFrame, turn: int, tasks: int) -> DataFrame:
+    """Likely pairs of documents in different components that share buckets: doc, the smaller
     and the greater id (a, b) of it and its partner, and shared.
 
     In each bucket its most central document and two drawn by a hash are held against
@@ -121,12 +196,6 @@ def _candidates(members: DataFrame, labels: DataFrame | None, turn: int, tasks:
     is the one closest to it, which links to all that link to any. ``shared`` counts the
     buckets in which a pair was drawn.
     """
-    if labels is not None:
-        members = members.join(labels, members["doc"] == labels["node"], "left").select(
-            "key", "doc", "met", F.coalesce("label", "doc").alias("label")
-        ).coalesce(tasks)
-    else:
-        members = members.withColumn("label", F.col("doc"))
     leader, drawn = F.struct("doc", "label"), F.xxhash64("doc", "key", F.lit(turn))
     leaders = members.groupBy("key").agg(
         F.array_distinct(
@@ -151,18 +220,19 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     included, and rows without a doc_id are linked with nothing. doc_id is expected to be
     unique; rows that repeat one are judged one by one.
 
-    Equal sets are merged before anything else. Rounds of candidates, drawn from buckets
-    that still hold more than one component, then go on until one brings no new link. A
-    round checks the partners with which a document shares most buckets: first one, then
-    ``PARTNERS`` each time. What a round leaves out is up for the next. In groups of thousands
-    whose members are barely similar enough, a document with few links can be missed.
+    Equal sets are merged before anything else. Two rounds then check the partners with
+    which a document shares most buckets, as many as ``PARTNERS`` says, and join most of
+    what belongs together. At last all documents that share a bucket and are still in
+    different components are compared, so no link between documents of a bucket is missed.
     """
     plain = docs.select("doc_id", "text")
     schema = "doc_id bigint, n_shingles bigint, set_id binary, bands array<bigint>"
     signed = saved(plain.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(_signatures(width), schema), "signatures")
     linkable = signed.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    sets = linkable.groupBy("set_id").agg(F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"))
-    buckets = sets.select(F.explode("bands").alias("key"), F.col("first").alias("doc"))
+    sets = linkable.groupBy("set_id").agg(
+        F.min("doc_id").alias("first"), F.min_by("bands", "doc_id").alias("bands"), F.first("n_shingles").alias("size")
+    )
+    buckets = sets.select(F.explode("bands").alias("key"), F.col("first").alias("doc"), "size")
     shared = buckets.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     # Written first, so that the join reads both sides anew and can split a hot bucket.
     shared = saved(shared, "shared-buckets")
@@ -172,13 +242,14 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
     texts = saved(plain.join(met.select(F.col("doc").alias("doc_id")), "doc_id"), "candidate-texts")
 
     labels = tested = None
-    turn, tasks = 0, tasks_for(members.count())
-    while True:
-        pairs = _candidates(members, labels, turn, tasks)
+    tasks = tasks_for(members.count())
+    for turn, partners in enumerate(PARTNERS):
+        known = saved(_labelled(members, labels).coalesce(tasks), "labelled")
+        pairs = _candidates(known, turn, tasks)
         if tested is not None:
             pairs = pairs.join(tested, ["a", "b"], "left_anti").coalesce(tasks)
         likeliest = Window.partitionBy("doc").orderBy(F.desc("shared"), "a", "b")
-        pairs = pairs.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= (PARTNERS if turn else 1))
+        pairs = pairs.withColumn("rank", F.row_number().over(likeliest)).where(F.col("rank") <= partners)
         pairs = saved(pairs.select("a", "b").distinct().coalesce(tasks), "candidates")
         if pairs.isEmpty():
             break
@@ -187,10 +258,11 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, similarity: int = 80)
         )
         new = saved(both.select("a", "b", "text_a", "text_b").mapInArrow(_confirmed(width, similarity), "a bigint, b bigint"), "links")
         tested = pairs if tested is None else tested.union(pairs)
-        if turn and new.isEmpty():
-            break
         labels = saved(_merged(labels, new).coalesce(tasks), "labels")
-        turn += 1
+    known = saved(_labelled(members, labels).coalesce(tasks), "labelled")
+    last = saved(_remaining_links(known, texts, width, similarity), "last-links")
+    if not last.isEmpty():
+        labels = saved(_merged(labels, last).coalesce(tasks), "labels")
 
     firsts = sets.select("set_id", "first")
     if labels is not None:

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -78,6 +79,18 @@ def test_near_duplicates_match_all_pairs(docs, none):
     assert near_duplicate_groups(none).count() == 0
 
 
+def test_few_links_among_many_altered_copies_are_found(spark):
+    """600 copies of a text (made up for the test), each with four words replaced, are too
+    unlike to be linked, but for ten pairs whose replaced words stand at the same places."""
+    places = np.random.default_rng(5).permutation(list(combinations(range(5, 195, 5), 4)))
+    texts = []
+    for i in range(600):
+        replaced = set(places[i - i % 2 if i < 20 else i].tolist())
+        texts.append(" ".join(f"x{i}" if k in replaced else f"w{k}" for k in range(200)))
+    got = by_id(near_duplicate_groups(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")))
+    assert {i: r.component_id for i, r in got.items()} == {i: i - i % 2 if i < 20 else i for i in range(600)}
+
+
 def test_super_minhash_estimates_similarity():
     items = np.random.default_rng(1).integers(0, 1 << 63, 3000).astype(np.uint64)
     shared = np.mean([np.mean(super_minhash(items[k : k + 1000]) == super_minhash(items[k + 200 : k + 1200])) for k in range(0, 1500, 100)])
