@@ -2,8 +2,8 @@
 
 Clean prose of a language has a typical number of characters per token, few tokens that
 hold only part of a character, and a token entropy that grows steadily with length. The
-bands of what is typical are medians and median deviations over all documents of a
-language and size class; texts far outside a band are rejected.
+bands of what is typical are medians and median deviations over the distinct texts of a
+language and size class, near copies counted once; texts far outside a band are rejected.
 """
 
 from __future__ import annotations
@@ -17,9 +17,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.saved import saved
 from ledgerline.llm.text_arrays import BYTE_VALUES, SPACE, blocks, covered, range_hashes, window_hashes
 
@@ -28,6 +29,8 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 PIECE = 100_000  # characters tokenized at once
+FEW = 1  # distinct texts that a band needs at least, if the language has them
+MEASURES = ["chars_per_token", "byte_share", "entropy"]
 COLUMNS = (
     "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
     " n_repeat_words bigint, n_tokens bigint, chars_per_token double, byte_share double, entropy double"
@@ -94,6 +97,49 @@ def measures(docs: DataFrame, vocabulary: str) -> DataFrame:
     return plain.mapInArrow(run, COLUMNS)
 
 
+def _same_class(a: DataFrame, b: DataFrame):
+    return a["lang"].eqNullSafe(b["lang"]) & (a["size_class"] == b["size_class"])
+
+
+def _distinct_texts(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """lang, size_class and the measures of one text of each group of near copies."""
+    groups = near_duplicate_groups(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
+    texts = found.where("n_words > 0").join(groups, "doc_id", "left")
+    # Rows without a doc_id have no group; equal measures tell their copies.
+    group = F.coalesce("component_id", F.xxhash64("n_words", "n_tokens", *MEASURES)).alias("group")
+    first = texts.groupBy("lang", "size_class", group).agg(F.min(F.struct("doc_id", *MEASURES)).alias("first"))
+    return first.select("lang", "size_class", *[f"first.{c}" for c in MEASURES])
+
+
+def _bands(texts: DataFrame) -> DataFrame:
+    """Per lang and size_class the median (_mid) and median deviation (_dev) of each measure.
+
+    A class with fewer than ``FEW`` texts takes in the nearest classes of its language until
+    it has as many. No deviation is smaller than the usual one of the language.
+    """
+    classes = texts.groupBy("lang", "size_class").agg(F.count(F.lit(1)).alias("n"))
+    near = classes.select(F.col("lang").alias("near_lang"), F.col("size_class").alias("near_class"), F.col("n").alias("near_n"))
+    pools = classes.join(near, F.col("lang").eqNullSafe(F.col("near_lang")))
+    closer = Window.partitionBy("lang", "size_class").orderBy(F.abs(F.col("near_class") - F.col("size_class")))
+    closer = closer.rangeBetween(Window.unboundedPreceding, -1)
+    pools = pools.withColumn("before", F.coalesce(F.sum("near_n").over(closer), F.lit(0))).where(F.col("before") < FEW)
+    pools = pools.select("lang", "size_class", "near_lang", "near_class")
+    values = texts.select(F.col("lang").alias("of_lang"), F.col("size_class").alias("of_class"), *MEASURES)
+    pooled = values.join(pools, F.col("of_lang").eqNullSafe(F.col("near_lang")) & (F.col("of_class") == F.col("near_class")))
+    pooled = saved(pooled.select("lang", "size_class", (F.col("of_class") == F.col("size_class")).alias("own"), *MEASURES), "pooled-texts")
+    median = lambda c: F.percentile_approx(c, 0.5, 1000)
+    middle = saved(pooled.groupBy("lang", "size_class").agg(*[median(c).alias(f"{c}_mid") for c in MEASURES]), "medians")
+    known = pooled.join(middle, _same_class(pooled, middle)).drop(middle["lang"], middle["size_class"])
+    away = {c: F.abs(F.col(c) - F.col(f"{c}_mid")) for c in MEASURES}
+    spread = known.groupBy("lang", "size_class").agg(*[median(away[c]).alias(f"{c}_dev") for c in MEASURES])
+    usual = known.where("own").groupBy(F.col("lang").alias("usual_lang")).agg(*[median(away[c]).alias(f"{c}_usual") for c in MEASURES])
+    bands = middle.join(spread, _same_class(middle, spread)).drop(spread["lang"], spread["size_class"])
+    return bands.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang"))).select(
+        "lang", "size_class", *[f"{c}_mid" for c in MEASURES],
+        *[F.greatest(f"{c}_dev", f"{c}_usual").alias(f"{c}_dev") for c in MEASURES],
+    )
+
+
 def judge_fertility(docs: DataFrame, vocabulary: str | None = None, width: float = 10.0, entropy_width: float = 4.0) -> DataFrame:
     """Every document with its measures, base_failed and kept.
 
@@ -101,22 +147,17 @@ def judge_fertility(docs: DataFrame, vocabulary: str | None = None, width: float
     fails the base rules with fewer than 10 words, or with over 20% of its words in
     repeated runs of five. Beyond that it is kept if its characters per token and its share
     of partial characters are within ``width`` median deviations of the median of its
-    language and size class, and its entropy is at most ``entropy_width`` of them below. Null and empty texts fail; documents without a language form
-    a group of their own; a repeated row is judged like the first.
+    language and size class, and its entropy is at most ``entropy_width`` of them below.
+    Near copies count once in these medians, and classes with few texts borrow from the
+    nearest ones. Null and empty texts fail; documents without a language form a group of
+    their own; a repeated row is judged like the first.
     """
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     found = saved(measures(docs, path), "fertility")
     found = found.withColumn("size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))) * 2))
-    group = ["lang", "size_class"]
-    names = ["chars_per_token", "byte_share", "entropy"]
-    middle = found.groupBy(*group).agg(*[F.percentile_approx(c, 0.5, 1000).alias(f"{c}_mid") for c in names])
-    same = lambda a, b: a["lang"].eqNullSafe(b["lang"]) & (a["size_class"] == b["size_class"])
-    known = found.join(middle, same(found, middle)).drop(middle["lang"], middle["size_class"])
-    spread = known.groupBy(*group).agg(
-        *[F.percentile_approx(F.abs(F.col(c) - F.col(f"{c}_mid")), 0.5, 1000).alias(f"{c}_dev") for c in names]
-    )
-    judged = known.join(spread, same(known, spread)).drop(spread["lang"], spread["size_class"])
-    # Small groups can have almost no spread; the floors are what tokenizers vary by anyway.
+    bands = saved(_bands(saved(_distinct_texts(found, docs), "distinct-texts")), "bands")
+    judged = found.join(bands, _same_class(found, bands), "left").drop(bands["lang"], bands["size_class"])
+    # A whole language can have almost no spread; the floors are what tokenizers vary by anyway.
     off = lambda c, floor: (F.col(c) - F.col(f"{c}_mid")) / F.greatest(F.col(f"{c}_dev"), F.lit(floor))
     typical = (
         (F.abs(off("chars_per_token", 0.02)) <= width)
@@ -124,4 +165,4 @@ def judge_fertility(docs: DataFrame, vocabulary: str | None = None, width: float
         & (off("entropy", 0.04) >= -entropy_width)
     )
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & typical)
+    return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(typical, F.lit(False)))

@@ -184,6 +184,14 @@ def test_fertility_counts_and_verdicts(docs, none):
     assert judge_fertility(none).count() == 0
 
 
+def test_copies_do_not_set_what_is_typical(spark):
+    """Made-up texts of one size: 40 more or less varied ones and 60 copies of the most varied."""
+    texts = [" ".join(np.random.default_rng(i).choice(LEXICON[: 250 + 3 * i], 150)) for i in range(40)]
+    rows = [(i, text, "en") for i, text in enumerate(texts + [texts[36]] * 60)]
+    got = by_id(judge_fertility(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert all(r.kept for r in got.values())
+
+
 def test_languages_and_toxicity_are_learned(spark, docs, none):
     # Two invented languages with their own letters; one word marks toxic texts.
     letters = ["abcde", "vwxyz"]
