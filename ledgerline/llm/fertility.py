@@ -29,7 +29,7 @@ VOCABULARY = "byte_bpe_50k.tiktoken"
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 PIECE = 100_000  # characters tokenized at once
-FEW = 1  # distinct texts that a band needs at least, if the language has them
+FEW = 20  # distinct texts that a band needs at least, if the language has them
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
 COLUMNS = (
     "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"

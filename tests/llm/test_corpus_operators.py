@@ -192,6 +192,15 @@ def test_copies_do_not_set_what_is_typical(spark):
     assert all(r.kept for r in got.values())
 
 
+def test_a_text_alone_in_its_size_class_is_judged_by_its_neighbours(spark):
+    """Made-up texts: 30 of 150 words, and one much longer that says few words in ever new order."""
+    texts = [prose(150, i) for i in range(30)] + [" ".join(np.random.default_rng(1).choice(LEXICON[:12], 900))]
+    rows = [(i, text, "en") for i, text in enumerate(texts)]
+    got = by_id(judge_fertility(spark.createDataFrame(rows, "doc_id long, text string, lang string")))
+    assert not got[30].base_failed
+    assert [i for i, r in got.items() if not r.kept] == [30]
+
+
 def test_languages_and_toxicity_are_learned(spark, docs, none):
     # Two invented languages with their own letters; one word marks toxic texts.
     letters = ["abcde", "vwxyz"]
