@@ -174,9 +174,14 @@ def current_balances(accounts_set: DataFrame, opening: DataFrame, sums: DataFram
     )
 
 
+def stream_name(checkpoint: str) -> str:
+    """Names a stream by its checkpoint folder."""
+    return hashlib.sha256(checkpoint.encode()).hexdigest()[:12]
+
+
 def stream_key(checkpoint: str, batch_id: int) -> str:
     """Names a micro-batch of one stream among those of all streams."""
-    return f"{hashlib.sha256(checkpoint.encode()).hexdigest()[:12]}-{batch_id}"
+    return f"{stream_name(checkpoint)}-{batch_id}"
 
 
 # -- late postings ----------------------------------------------------------------
@@ -184,7 +189,7 @@ LATE_SCHEMA = (
     "batch_id long, oper_date date, credit_account_rk long, debet_account_rk long, "
     "credit_amount decimal(19,2), debet_amount decimal(19,2), watermark date, days_late int"
 )
-MARK_SCHEMA = "batch_id long, max_oper_date date"
+MARK_SCHEMA = "stream string, batch_id long, max_oper_date date"
 
 
 def late_posting_stream(
@@ -195,13 +200,16 @@ def late_posting_stream(
 
     As in Spark's event-time watermark, the watermark of a micro-batch is the latest
     posting date of the earlier micro-batches minus ``delay_days``; a posting dated
-    before it is late.  The running maximum is stored per batch id, so a replayed
-    batch sees the same watermark and writes the same flags.
+    before it is late.  The running maximum is stored per stream and batch id, so a
+    replayed batch sees the same watermark and writes the same flags, and streams can share
+    both tables.
     """
+    name = stream_name(checkpoint)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        previous = marks.read().where(F.col("batch_id") < batch_id).agg(F.max("max_oper_date")).first()[0]
-        done = marks.read().where(F.col("batch_id") == batch_id).limit(1).count() > 0
+        own = marks.read().where(F.col("stream") == name)
+        previous = own.where(F.col("batch_id") < batch_id).agg(F.max("max_oper_date")).first()[0]
+        done = own.where(F.col("batch_id") == batch_id).limit(1).count() > 0
         if done:
             return
         if previous is not None:
@@ -215,7 +223,7 @@ def late_posting_stream(
         batch_max = batch.agg(F.max("oper_date")).first()[0]
         newest = max([d for d in (previous, batch_max) if d is not None], default=None)
         marks.append(
-            spark.createDataFrame([(batch_id, newest)], MARK_SCHEMA), note=f"batch {batch_id}"
+            spark.createDataFrame([(name, batch_id, newest)], MARK_SCHEMA), note=f"batch {batch_id}"
         )
 
     return (
