@@ -3,8 +3,9 @@
 The edges of the graph are the runs of ``width`` words (k-mers) of all documents; an edge
 that occurs twice marks a repeated passage. Neighbouring edges that share their smallest
 inner word group form a path, and equal edges always fall into paths with equal keys. A
-path whose occurrences all agree does not branch: it stays one row, however long, and is
-repeated or not as a whole. Only where paths with one key differ are they taken apart
+path has at most ``width`` - 4 edges, so a longer passage is a chain of paths, which are not
+joined. A path whose occurrences all agree does not branch: it stays one row and is repeated
+or not as a whole. Only where paths with one key differ are they taken apart
 into edges. The coordinates of repeated paths and edges then give the words to remove.
 """
 
