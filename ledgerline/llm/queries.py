@@ -6,17 +6,21 @@ digest of the whole table: ids, counts, verdicts and hashes instead of texts.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm import (
     decontaminate,
     fertility,
+    fingerprints,
     language_id,
     near_duplicates,
     repeated_passages,
     shared_bytes,
     source_mix,
+    token_alignment,
     toxicity,
     url_filter,
 )
@@ -86,3 +90,14 @@ def repeated_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Which pages to fetch, by their addresses."""
     return url_filter.judge_urls(_table(spark, folder, "pages"), url_filter.labelled_urls(spark))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of two public tokenizers match in every document."""
+    files = [os.path.join(os.environ["TOKENIZER_DIR"], f) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return token_alignment.align_tokenizers(_table(spark, folder, "documents"), *files)
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its text with another ending."""
+    return fingerprints.fingerprint_documents(_table(spark, folder, "documents"))
