@@ -8,7 +8,7 @@ import pytest
 from ledgerline.llm.fingerprints import as_text, fingerprint_documents, fingerprints, from_text, likeness
 
 random = np.random.default_rng(8)
-LEXICON = ["".join(random.choice(list("abcdefgéß中"), 6)) for _ in range(20_000)]
+LEXICON = ["".join(random.choice(list("abcdefghijklmnopéß"), 6)) for _ in range(20_000)]
 
 
 def prose(lines, seed):
