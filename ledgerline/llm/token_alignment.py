@@ -34,8 +34,8 @@ from ledgerline.llm.fertility import SPLIT
 from ledgerline.llm.saved import saved
 from ledgerline.llm.text_arrays import blocks
 
-SLICE = 1 << 20  # ones of the left matrix multiplied at once
-BLOCK = 4 << 20  # bytes of short texts taken together
+SLICE = 1 << 19  # ones of the left matrix multiplied at once
+BLOCK = 1 << 20  # bytes of short texts taken together
 COMMON_PAIRS = 250_000  # most pairs whose counts are broadcast
 LINKS = (
     "text_key bigint, a int, b int, times int, doc_id bigint, n_a bigint, n_b bigint, n_groups bigint,"
