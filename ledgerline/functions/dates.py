@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # Date layouts accepted in delivered files, as (regular expression, Spark pattern).
+# \z is the very end of the text; $ would also match before a last line break.
 DATE_LAYOUTS = [
-    (r"^\d{2}\.\d{2}\.\d{4}$", "dd.MM.yyyy"),
-    (r"^\d{2}-\d{2}-\d{4}$", "dd-MM-yyyy"),
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
+    (r"^\d{2}\.\d{2}\.\d{4}\z", "dd.MM.yyyy"),
+    (r"^\d{2}-\d{2}-\d{4}\z", "dd-MM-yyyy"),
+    (r"^\d{4}-\d{2}-\d{2}\z", "yyyy-MM-dd"),
 ]
 
 

@@ -139,7 +139,6 @@ class RateCalendar:
         null_cur_rate = one_rate() if null_currency == "one" else F.lit(None).cast(RATE)
         rate = (
             F.when(F.col(currency).isNull(), null_cur_rate)
-            .when(F.col("_rc_versions") > 1, F.raise_error(F.lit(OVERLAP_ERROR)))
             .when(covered, F.coalesce(F.col("_rc_rate"), one_rate()))
             .when(is_rated, gap_rate)
             .otherwise(one_rate())
@@ -149,7 +148,9 @@ class RateCalendar:
                 is_rated & ~F.col(day).between(F.lit(self.lo), F.lit(self.hi)),
                 F.raise_error(F.lit(WINDOW_ERROR)),
             ).otherwise(rate)
-        result = joined.withColumn(out, rate.cast(RATE))
+        # As a filter the check holds even where nobody reads the rate.
+        single = F.when(F.col("_rc_versions") > 1, F.raise_error(F.lit(OVERLAP_ERROR)).cast("boolean"))
+        result = joined.where(single.otherwise(F.lit(True))).withColumn(out, rate.cast(RATE))
         if gap == "drop":
             result = result.where(F.col(currency).isNull() | ~is_rated | covered)
         return result.drop("_rc_rated", "_rc_cur", "_rc_day", "_rc_versions", "_rc_rate")

@@ -35,6 +35,14 @@ def snapshot_currency(balances: DataFrame) -> DataFrame:
     )
 
 
+def with_snapshot_currency(df: DataFrame, balances: DataFrame) -> DataFrame:
+    """``df`` with the currency_rk that its accounts have in the balance snapshot, null if
+    none.  An account with two currencies there raises, whichever columns are used."""
+    joined = df.join(snapshot_currency(balances), "account_rk", "left")
+    single = F.when(F.col("currencies") > 1, F.raise_error(F.lit(CURRENCY_CONFLICT)).cast("boolean"))
+    return joined.where(single.otherwise(F.lit(True))).drop("currencies")
+
+
 def turnover_native(postings: DataFrame) -> DataFrame:
     """Native credit and debit sums per (on_date, account_rk) of the given postings."""
     legs = posting_legs(postings)
@@ -55,14 +63,7 @@ def turnover_native(postings: DataFrame) -> DataFrame:
 
 def value_turnover(native: DataFrame, balances: DataFrame, calendar: RateCalendar) -> DataFrame:
     """Value native turnover sums at the rate of the snapshot currency."""
-    cur = snapshot_currency(balances)
-    joined = native.join(cur, "account_rk", "left").withColumn(
-        "currency_rk",
-        F.when(F.col("currencies") > 1, F.raise_error(F.lit(CURRENCY_CONFLICT))).otherwise(
-            F.col("currency_rk")
-        ),
-    )
-    rated = calendar.apply(joined, "currency_rk", "on_date", gap="one")
+    rated = calendar.apply(with_snapshot_currency(native, balances), "currency_rk", "on_date", gap="one")
     return rated.select(
         "on_date",
         "account_rk",

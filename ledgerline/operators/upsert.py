@@ -13,17 +13,15 @@ from pyspark.sql import functions as F
 
 def last_line_wins(batch: DataFrame, key: list[str], values: list[str], order: list[str]) -> DataFrame:
     """One row per key: the last (by ``order``) of the batch's distinct rows, each
-    distinct row placed at its first occurrence."""
+    distinct row placed at its first occurrence.  The place comes along."""
     extra = [c for c in batch.columns if c not in values and c not in order]
     firsts = batch.groupBy(*values).agg(
         F.min(F.struct(*order)).alias("_first"),
         *[F.min_by(c, F.struct(*order)).alias(c) for c in extra],
     )
-    carried = values + extra
-    winners = firsts.groupBy(*key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in carried]), F.col("_first")).alias("_row")
-    )
-    return winners.select("_row.*")
+    carried = [*values, *extra, "_first"]
+    winners = firsts.groupBy(*key).agg(F.max_by(F.struct(*carried), "_first").alias("_row"))
+    return winners.select("_row.*").select(*values, *extra, "_first.*")
 
 
 def merge(target: DataFrame, winners: DataFrame, key: list[str], columns: list[str],

@@ -116,7 +116,7 @@ def late_posting_recompute(spark: SparkSession, folder: str) -> DataFrame:
     t = LedgerTables(spark, folder)
     wh = hy.warehouse(spark, "late-postings")
     hy.build_marts(spark, t, wh)
-    new = batch_rows(parse_extract(t.extract_lines(), POSTINGS), POSTINGS)
+    new = batch_rows(parse_extract(t.extract_lines(), POSTINGS), POSTINGS).select(*POSTINGS.column_names)
     affected = sorted(
         r[0] for r in new.where(F.col("oper_date").between(F.lit(hy.RANGE_START), F.lit(hy.RANGE_END)))
         .select("oper_date").distinct().collect()

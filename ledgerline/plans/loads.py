@@ -8,6 +8,7 @@ appends an audit row with its batch row count.
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 from ledgerline.operators.upsert import last_line_wins, merge
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import BY_EXTRACT, DETAIL_TABLES, LEDGER_ACCOUNTS, TableSpec
-from ledgerline.sources.extracts import delivered_extracts, parse_extract
+from ledgerline.sources.delivery_folder import read_lines
+from ledgerline.sources.extracts import delivered_extracts, extract_of, parse_extract
 from ledgerline.session import checkpoint_root
 from ledgerline.sources.tables import LedgerTables
 
 LINE_ORDER = ["file_name", "line_no"]
+FILE_COUNTS = ["data_lines", "loaded_rows", "quarantined_rows"]
 
 
 def seed_detail_layer(wh: Warehouse, tables: LedgerTables, specs=DETAIL_TABLES) -> None:
@@ -32,11 +35,13 @@ def seed_detail_layer(wh: Warehouse, tables: LedgerTables, specs=DETAIL_TABLES)
 
 
 def batch_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
-    """Good lines of a parsed extract reduced to the rows a load writes: distinct
-    postings, or for keyed tables the winning line per key."""
+    """Good lines of a parsed extract reduced to the rows a load writes: the first of equal
+    postings, or for keyed tables the winning line per key.  Each has its file_name and
+    line_no."""
     good = parsed.where(F.col("reason").isNull())
     if not spec.key:
-        return good.select(*spec.column_names).dropDuplicates()
+        first = good.groupBy(*spec.column_names).agg(F.min(F.struct(*LINE_ORDER)).alias("_first"))
+        return first.select(*spec.column_names, "_first.*")
     flags = [f"_has_{c}" for c in spec.column_names]
     return last_line_wins(good.select(*spec.column_names, *flags, *LINE_ORDER), spec.key, spec.column_names, LINE_ORDER)
 
@@ -48,8 +53,19 @@ def merged_table(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFr
     return merge(target, batch, spec.key, spec.column_names, partial=spec is LEDGER_ACCOUNTS)
 
 
-def load_extract(wh: Warehouse, lines: DataFrame, extract: str) -> tuple[int, int]:
-    """Load one extract of a delivery; returns (loaded rows, quarantined lines)."""
+def file_counts(parsed: DataFrame, batch: DataFrame) -> DataFrame:
+    """Per file of an extract: data_lines, loaded_rows that the load keeps, quarantined_rows."""
+    read = parsed.groupBy("file_name").agg(
+        F.count(F.lit(1)).alias("data_lines"), F.count("reason").alias("quarantined_rows")
+    )
+    kept = batch.groupBy("file_name").agg(F.count(F.lit(1)).alias("kept"))
+    return read.join(kept, "file_name", "left").select(
+        "file_name", "data_lines", F.coalesce("kept", F.lit(0)).alias("loaded_rows"), "quarantined_rows"
+    )
+
+
+def load_extract(wh: Warehouse, lines: DataFrame, extract: str) -> DataFrame:
+    """Load one extract of a delivery; returns the counts of its files."""
     if extract not in BY_EXTRACT:
         raise ValueError(f"unknown extract {extract!r}")
     spec = BY_EXTRACT[extract]
@@ -65,15 +81,21 @@ def load_extract(wh: Warehouse, lines: DataFrame, extract: str) -> tuple[int, in
     table = wh.detail(spec)
     batch = batch_rows(parsed, spec)
     staged = table.stage(merged_table(table.read(), batch, spec))
-    loaded, quarantined = batch.count(), bad.count()
+    files = file_counts(parsed, batch).checkpoint()
+    loaded, quarantined = _totals(files)
     table.commit_staged(staged, note=f"load {extract}")
     wh.audit(start, extract, f"{loaded} rows loaded into {spec.name}, {quarantined} lines quarantined")
-    return loaded, quarantined
+    return files
+
+
+def _totals(files: DataFrame) -> tuple[int, int]:
+    """Loaded rows and quarantined lines of all files."""
+    return tuple(files.agg(*[F.coalesce(F.sum(c), F.lit(0)) for c in ("loaded_rows", "quarantined_rows")]).first())
 
 
-def load_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame, parallel: int = 6) -> DataFrame:
+def load_extracts(wh: Warehouse, lines: DataFrame, parallel: int = 6) -> dict[str, DataFrame]:
     """Load every extract present in a delivery; extracts absent from it leave their
-    tables unchanged.  Returns one row per table with its counts, zeros if not delivered."""
+    tables unchanged.  Returns the counts of each extract's files."""
     present = delivered_extracts(lines)
     unknown = [e for e in present if e not in BY_EXTRACT]
     if unknown:
@@ -82,7 +104,25 @@ def load_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame, parallel
     # The loads touch different tables, so they run as concurrent Spark jobs from
     # driver threads; shared tables (quarantine, audit log) commit under a lock.
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, len(todo)))) as pool:
-        counts = list(pool.map(lambda e: load_extract(wh, lines, e), todo))
-    found = dict(zip(todo, counts))
+        return dict(zip(todo, pool.map(lambda e: load_extract(wh, lines, e), todo)))
+
+
+def load_delivery(spark: SparkSession, wh: Warehouse, lines: DataFrame) -> DataFrame:
+    """Load a delivery; one row per table with its counts, zeros if not delivered."""
+    found = {extract: _totals(files) for extract, files in load_extracts(wh, lines).items()}
     rows = [(s.name, *found.get(s.extract, (0, 0))) for s in DETAIL_TABLES]
     return spark.createDataFrame(rows, "table_name string, loaded_rows long, quarantined_rows long")
+
+
+def load_folder(wh: Warehouse, folder: str, encodings: dict[str, str]) -> DataFrame:
+    """Load the CSV files of a folder as one delivery; one row per file with its counts,
+    in which only the file that a row was kept from has it."""
+    lines = read_lines(wh.spark, folder, encodings)
+    loaded = load_extracts(wh, lines)
+    counts = reduce(DataFrame.unionByName, loaded.values()) if loaded else None
+    files = lines.where("line_no = 1").select("file_name", extract_of(F.col("file_name")).alias("table_name"))
+    if counts is None:
+        return files.select("*", *[F.lit(0).cast("long").alias(c) for c in FILE_COUNTS])
+    return files.join(counts, "file_name", "left").select(
+        "file_name", "table_name", *[F.coalesce(c, F.lit(0)).alias(c) for c in FILE_COUNTS]
+    )

@@ -74,7 +74,7 @@ def read_extract_csv(spark: SparkSession, path: str, spec: TableSpec, encoding:
         spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     text = read_csv_text(spark, path, sep=spec.delimiter, encoding=encoding)
     text = text.toDF(*[c.strip("\r").lower() for c in text.columns])
-    stripped = text.select(*[F.regexp_replace(F.col(f"`{c}`"), "\r$", "").alias(c) for c in text.columns])
+    stripped = text.select(*[F.regexp_replace(F.col(f"`{c}`"), r"\r\z", "").alias(c) for c in text.columns])
     return cast_by_name(stripped, spec.schema)
 
 

@@ -27,7 +27,7 @@ def extract_of(file_name: Column) -> Column:
 
 def split_lines(lines: DataFrame) -> DataFrame:
     """Lines with their extract, split into fields on the extract's delimiter."""
-    text = F.regexp_replace(F.col("line"), "\r$", "")
+    text = F.regexp_replace("line", r"\r\z", "")
     ext = extract_of(F.col("file_name"))
     fields = F.when(ext == "ft_balance_f", F.split(text, ",", -1)).otherwise(F.split(text, ";", -1))
     return lines.select("file_name", "line_no", ext.alias("extract"), text.alias("text"), fields.alias("fields"))
@@ -42,7 +42,7 @@ def headers(split: DataFrame) -> DataFrame:
 
 def _decimal_pattern(t: DecimalType) -> str:
     whole = t.precision - t.scale
-    return rf"^-?[0-9]{{1,{whole}}}(\.[0-9]{{0,{t.scale}}})?$"
+    return rf"^-?[0-9]{{1,{whole}}}(\.[0-9]{{0,{t.scale}}})?\z"
 
 
 def _column_checks(spec: TableSpec, col: str) -> list[tuple[Column, str]]:
@@ -57,7 +57,7 @@ def _column_checks(spec: TableSpec, col: str) -> list[tuple[Column, str]]:
     if isinstance(dtype, DateType):
         checks.append((filled & typed.isNull(), f"{col} is not a valid date"))
     elif isinstance(dtype, (IntegerType, LongType)):
-        syntax = value.rlike(r"^-?[0-9]+$")
+        syntax = value.rlike(r"^-?[0-9]+\z")
         checks.append((filled & ~syntax, f"{col} is not an integer"))
         checks.append((filled & syntax & typed.isNull(), f"{col} is out of range"))
     elif isinstance(dtype, DecimalType):
@@ -77,7 +77,7 @@ def parse_extract(lines: DataFrame, spec: TableSpec) -> DataFrame:
     Three narrow projections - text values, typed values, reasons - keep every
     expression small enough for whole-stage code generation.
     """
-    split = split_lines(lines).where(F.col("extract") == spec.extract)
+    split = split_lines(lines.where(extract_of(F.col("file_name")) == spec.extract))
     head = broadcast_if_small(headers(split))
     data = split.where(F.col("line_no") > 1).join(head, "file_name", "left")
     names = spec.column_names

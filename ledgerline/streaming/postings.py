@@ -19,7 +19,7 @@ from ledgerline.functions.dates import as_date
 from ledgerline.functions.money import AMOUNT_SUM, measure, valued
 from ledgerline.operators.postings import POSTING_COLUMNS, posting_legs
 from ledgerline.operators.rates import RateCalendar
-from ledgerline.operators.turnover import snapshot_currency, value_turnover
+from ledgerline.operators.turnover import with_snapshot_currency, value_turnover
 from ledgerline.plans.store import VersionedTable
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import POSTINGS
@@ -128,8 +128,7 @@ def balance_moves_stream(
     calendar = RateCalendar(rates, lo, hi)
     in_range = stream.where(F.col("oper_date").between(F.lit(lo), F.lit(hi)))
     legs = posting_legs(in_range.dropDuplicates(POSTING_COLUMNS))
-    cur = snapshot_currency(balances)
-    legs = legs.join(cur, "account_rk", "left")
+    legs = with_snapshot_currency(legs, balances)
     legs = calendar.apply(legs, "currency_rk", "oper_date", gap="one")
     signed_amount = F.when(F.col("leg") == "debit", F.col("amount")).otherwise(-F.col("amount"))
     moves = legs.select(
