@@ -14,7 +14,7 @@ from ledgerline.functions.money import AMOUNT, MEASURE
 from ledgerline.operators.postings import distinct_postings
 from ledgerline.plans import half_year as hy
 from ledgerline.plans import jobs
-from ledgerline.plans.loads import batch_rows, load_delivery, load_extract, seed_detail_layer
+from ledgerline.plans.loads import delivered_rows, load_delivery, load_extract, seed_detail_layer
 from ledgerline.schemas import BALANCES, BY_EXTRACT, POSTINGS
 from ledgerline.sources.extracts import parse_extract, posting_dates
 from ledgerline.sources.tables import LedgerTables
@@ -95,7 +95,7 @@ def load_detail_layer(spark: SparkSession, folder: str) -> DataFrame:
 def balance_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered closing balances of 2018-06-30 against the computed balance mart."""
     t = LedgerTables(spark, folder)
-    delivered = batch_rows(parse_extract(t.extract_lines(), BALANCES), BALANCES).where(
+    delivered = delivered_rows(t.extract_lines(), BALANCES).where(
         F.col("on_date") == F.lit(RECONCILE_DAY)
     )
     computed = hy.balance_rows_on(spark, t, [RECONCILE_DAY]).select(
@@ -116,7 +116,7 @@ def late_posting_recompute(spark: SparkSession, folder: str) -> DataFrame:
     t = LedgerTables(spark, folder)
     wh = hy.warehouse(spark, "late-postings")
     hy.build_marts(spark, t, wh)
-    new = batch_rows(parse_extract(t.extract_lines(), POSTINGS), POSTINGS).select(*POSTINGS.column_names)
+    new = delivered_rows(t.extract_lines(), POSTINGS).select(*POSTINGS.column_names)
     affected = sorted(
         r[0] for r in new.where(F.col("oper_date").between(F.lit(hy.RANGE_START), F.lit(hy.RANGE_END)))
         .select("oper_date").distinct().collect()

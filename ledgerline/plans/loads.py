@@ -46,6 +46,12 @@ def batch_rows(parsed: DataFrame, spec: TableSpec) -> DataFrame:
     return last_line_wins(good.select(*spec.column_names, *flags, *LINE_ORDER), spec.key, spec.column_names, LINE_ORDER)
 
 
+def delivered_rows(lines: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows that a load of one extract would write, without loading them."""
+    checkpoint_root(lines.sparkSession)
+    return batch_rows(parse_extract(lines, spec).checkpoint(), spec)
+
+
 def merged_table(target: DataFrame, batch: DataFrame, spec: TableSpec) -> DataFrame:
     """The table after the load: the batch itself for a reload, else the upsert."""
     if not spec.key:
