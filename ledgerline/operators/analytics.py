@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import as_date, month_start
 from ledgerline.functions.ledger import ledger_prefix
-from ledgerline.functions.money import AMOUNT_SUM, RATE, WIDE, measure, valued
+from ledgerline.functions.money import AMOUNT_SUM, MEASURE, RATE, WIDE, measure, valued
 from ledgerline.operators.dimensions import resolve_versions, resolve_versions_of
 from ledgerline.operators.postings import POSTING_COLUMNS, distinct_postings, posting_legs
 from ledgerline.operators.rates import RateCalendar
@@ -274,18 +274,25 @@ def daily_rate_series(rates: DataFrame, lo, hi) -> DataFrame:
     return with_rate.withColumn("carried", F.last("rate", ignorenulls=True).over(w))
 
 
-def prior_balance(postings: DataFrame, balance_mart: DataFrame, lo, hi) -> DataFrame:
-    """Each distinct posting of [lo, hi] with the debit account's balance of the day
-    before the posting, from the balance mart."""
+def prior_balance(postings: DataFrame, opening: DataFrame, segments: DataFrame, lo, hi) -> DataFrame:
+    """Each distinct posting of [lo, hi] with the debit account's balance of the day before.
+
+    ``opening`` holds the balances of the day before lo, ``segments`` those from lo on, each
+    from its ``start``. The accounts and days asked for are reduced to distinct pairs, and a
+    pair takes the last segment that has started, so neither a row for every day nor a
+    range join is needed, and a hot account counts once a day.
+    """
     p = distinct_postings(postings, lo, hi).withColumn("_prev", F.date_sub("oper_date", 1))
-    mart = balance_mart.select(
-        F.col("account_rk").alias("_acc"), F.col("on_date").alias("_day"),
-        F.col("balance_out").alias("prior_balance"),
-    )
-    joined = p.join(
-        mart, (F.col("debet_account_rk") == F.col("_acc")) & (F.col("_prev") == F.col("_day")), "left"
-    )
-    return joined.select(*POSTING_COLUMNS, measure(F.col("prior_balance")).alias("prior_balance"))
+    none = F.lit(None).cast(MEASURE)
+    asked = p.select(F.col("debet_account_rk").alias("_acc"), F.col("_prev").alias("_day"), F.lit(1).alias("_asks"), none.alias("_out")).distinct()
+    known = segments.select("account_rk", "start", F.lit(0), measure(F.col("balance_out")))
+    order = Window.partitionBy("_acc").orderBy("_day", "_asks").rowsBetween(Window.unboundedPreceding, 0)
+    found = asked.union(known).withColumn("_out", F.last("_out", ignorenulls=True).over(order)).where("_asks = 1").drop("_asks")
+    before = F.date_sub(F.lit(as_date(lo)), 1)
+    first = opening.select("account_rk", before, measure(F.col("balance_out")))
+    mart = found.where(F.col("_day") > before).union(first).toDF("_account", "_on", "prior_balance")
+    joined = p.join(mart, (F.col("debet_account_rk") == F.col("_account")) & (F.col("_prev") == F.col("_on")), "left")
+    return joined.select(*POSTING_COLUMNS, "prior_balance")
 
 
 # -- sketches ---------------------------------------------------------------------

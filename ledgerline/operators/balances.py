@@ -2,10 +2,9 @@
 
 The daily balance recurrence ``balance(d) = balance(d-1) + sign * (debit - credit)``
 is linear, so a whole range is the seed balance plus a running sum of signed
-turnover.  It is computed with one window per account over a dense accounts x days
-spine, instead of one pass per day.  Every account has the same number of rows
-(days of the range plus its turnover rows), so partitioning by account is balanced
-however hot an account is in the postings.
+turnover.  A balance changes only on days with turnover: the running sum is taken over
+those days, one window per account, and gives segments of constant balance.  Only a job
+that needs a row for every day expands them, after the last shuffle.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -84,78 +83,16 @@ def signed(sign: F.Column, value: F.Column) -> F.Column:
 
 
 def running_balances(
-    spark: SparkSession,
-    accounts_set: DataFrame,
-    seed: DataFrame,
-    turnover: DataFrame,
-    lo,
-    hi,
+    spark: SparkSession, accounts_set: DataFrame, seed: DataFrame, turnover: DataFrame, lo, hi
 ) -> DataFrame:
     """Balances of every account of ``accounts_set`` on every day of [lo, hi].
 
-    ``seed`` holds balances of the day before lo (absent or null counts 0);
-    ``turnover`` holds daily turnover rows.  The spine, seed and turnover rows are
-    unioned and one running-sum window per account adds them up; the sign is applied
-    to the running turnover sum, which equals signing every day's turnover.
+    ``seed`` holds balances of the day before lo (absent or null counts 0); ``turnover``
+    holds daily turnover rows.
     """
-    lo, hi = as_date(lo), as_date(hi)
-    zero = F.lit(None).cast(MEASURE)
-    spine = accounts_set.select(
-        "account_rk",
-        F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("on_date"),
-        F.lit(True).alias("is_day"),
-        "currency_rk",
-        "sign",
-        zero.alias("open"),
-        zero.alias("open_rub"),
-        zero.alias("delta"),
-        zero.alias("delta_rub"),
-    )
-    seeds = seed.select(
-        "account_rk",
-        F.date_sub(F.lit(lo), 1).alias("on_date"),
-        F.lit(False).alias("is_day"),
-        F.lit(None).cast("long").alias("currency_rk"),
-        F.lit(None).cast("int").alias("sign"),
-        measure(F.col("balance_out")).alias("open"),
-        measure(F.col("balance_out_rub")).alias("open_rub"),
-        zero.alias("delta"),
-        zero.alias("delta_rub"),
-    )
-    moves = turnover.where(F.col("on_date").between(F.lit(lo), F.lit(hi))).select(
-        "account_rk",
-        "on_date",
-        F.lit(False).alias("is_day"),
-        F.lit(None).cast("long").alias("currency_rk"),
-        F.lit(None).cast("int").alias("sign"),
-        zero.alias("open"),
-        zero.alias("open_rub"),
-        measure(F.col("debet_amount") - F.col("credit_amount")).alias("delta"),
-        measure(F.col("debet_amount_rub") - F.col("credit_amount_rub")).alias("delta_rub"),
-    )
-    w = Window.partitionBy("account_rk").orderBy("on_date")
-    summed = spine.unionByName(seeds).unionByName(moves).select(
-        "account_rk",
-        "on_date",
-        "is_day",
-        "currency_rk",
-        "sign",
-        *[
-            measure(F.coalesce(F.sum(c).over(w), F.lit(0))).alias(f"cum_{c}")
-            for c in ("open", "open_rub", "delta", "delta_rub")
-        ],
-    )
-    return summed.where("is_day").select(
-        "on_date",
-        "account_rk",
-        "currency_rk",
-        measure(F.col("cum_open") + signed(F.col("sign"), F.col("cum_delta"))).alias(
-            "balance_out"
-        ),
-        measure(F.col("cum_open_rub") + signed(F.col("sign"), F.col("cum_delta_rub"))).alias(
-            "balance_out_rub"
-        ),
-    )
+    segments = balance_segments(accounts_set, seed, turnover, lo, hi)
+    days = F.explode(F.sequence("start", F.date_sub("stop", 1))).alias("on_date")
+    return segments.select(days, "account_rk", "currency_rk", "balance_out", "balance_out_rub")
 
 
 def balances_on(

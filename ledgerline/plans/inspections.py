@@ -188,10 +188,8 @@ def account_components(spark: SparkSession, folder: str) -> DataFrame:
 
 def posting_prior_balance(spark: SparkSession, folder: str) -> DataFrame:
     t = _t(spark, folder)
-    mart = hy.balance_rows(spark, t).unionByName(
-        hy.opening_rows(t).where(F.col("on_date") == F.lit(hy.SNAPSHOT_DAY))
-    )
-    return an.prior_balance(t.postings(), mart, hy.RANGE_START, hy.RANGE_END)
+    opening = hy.opening_rows(t).where(F.col("on_date") == F.lit(hy.SNAPSHOT_DAY))
+    return an.prior_balance(t.postings(), opening, hy.balance_segments(spark, t), hy.RANGE_START, hy.RANGE_END)
 
 
 # -- balance reports --------------------------------------------------------------
