@@ -3,7 +3,8 @@
 Clean prose of a language has a typical number of characters per token, few tokens that
 hold only part of a character, and a token entropy that grows steadily with length. The
 bands of what is typical are medians and median deviations over the distinct texts of a
-language and size class, near copies counted once; texts far outside a band are rejected.
+language and size class; texts far outside a band are rejected. Near copies are told by
+sketches of their runs of five words, and count as one text.
 """
 
 from __future__ import annotations
@@ -20,20 +21,20 @@ import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.near_duplicates import near_duplicate_groups
 from ledgerline.llm.saved import saved
-from ledgerline.llm.text_arrays import BYTE_VALUES, SPACE, blocks, covered, range_hashes, window_hashes
+from ledgerline.llm.text_arrays import BYTE_VALUES, SPACE, blocks, covered, inner_windows, mix, range_hashes, window_hashes
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts were split before its merges were learned.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
-PIECE = 100_000  # characters tokenized at once
+BANDS, BAND_BINS = 8, 4  # numbers in a sketch, and least hashes behind each
 FEW = 20  # distinct texts that a band needs at least, if the language has them
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
 COLUMNS = (
     "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
-    " n_repeat_words bigint, n_tokens bigint, chars_per_token double, byte_share double, entropy double"
+    " n_repeat_words bigint, n_tokens bigint, chars_per_token double, byte_share double, entropy double,"
+    " sketch array<bigint>"
 )
 
 
@@ -50,8 +51,7 @@ def tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
 def token_measures(text: str, path: str) -> tuple[int, float, float, float]:
     """Tokens, characters per token, share of partial characters, entropy in bits."""
     encoding, partial = tokenizer(path)
-    pieces = [encoding.encode_ordinary(text[i : i + PIECE]) for i in range(0, len(text), PIECE)]
-    tokens = np.array([t for p in pieces for t in p], np.int64)
+    tokens = encoding.encode_to_numpy(text, disallowed_special=())
     if not len(tokens):
         return 0, 0.0, 0.0, 0.0
     counts = np.bincount(tokens)
@@ -59,6 +59,24 @@ def token_measures(text: str, path: str) -> tuple[int, float, float, float]:
     return len(tokens), len(text) / len(tokens), float(partial[tokens].mean()), float(-(share * np.log2(share)).sum())
 
 
+def sketches(words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """BANDS numbers for each text of a block. Runs of five words are dealt to bins by their
+    hash, and a number stands for the least hashes of some bins, so two texts have it in common
+    only if most of their runs are the same."""
+    runs, texts = window_hashes(words, 5), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    inner = np.flatnonzero(inner_windows(bounds, 5)[: len(runs)])
+    short = np.flatnonzero((np.diff(bounds) < 5)[texts])  # these are told by their words
+    hashes = mix(np.concatenate([runs[inner], words[short]]))
+    bins = BANDS * BAND_BINS
+    least = np.full((len(bounds) - 1) * bins, np.iinfo(np.uint64).max, np.uint64)
+    at = texts[np.concatenate([inner, short])] * bins + (hashes % np.uint64(bins)).astype(np.int64)
+    np.minimum.at(least, at, hashes)
+    found = np.arange(BANDS, dtype=np.uint64)
+    for k in range(BAND_BINS):
+        found = mix(found ^ least.reshape(-1, BANDS, BAND_BINS)[:, :, k])
+    return found.view(np.int64)
+
+
 def repeated_lines(text: str) -> int:
     """Lines with a word that equal an earlier line."""
     lines = [x for x in text.split("\n") if x.strip(" \t\r\x0b\x0c")]
@@ -73,7 +91,8 @@ def measures(docs: DataFrame, vocabulary: str) -> DataFrame:
             rows = []
             for low, high, block in blocks(batch.column("text")):
                 starts, ends, bounds = block.words()
-                runs = window_hashes(range_hashes(BYTE_VALUES[block.data], starts, ends), 5)
+                hashes = range_hashes(BYTE_VALUES[block.data], starts, ends)
+                runs, known = window_hashes(hashes, 5), sketches(hashes, bounds).tolist()
                 total = lambda mask: np.diff(np.concatenate([[0], np.cumsum(mask)])[block.bounds])
                 chars = total(~SPACE[block.data] & (block.data & 0xC0 != 0x80))
                 symbols = total(SYMBOLS[block.data])
@@ -85,9 +104,9 @@ def measures(docs: DataFrame, vocabulary: str) -> DataFrame:
                         if len(found) < words - 4:
                             at = np.flatnonzero(count[which] > 1)
                             again = int(covered(at, at + 5, words).sum())
-                    rows.append((words, int(chars[i]), int(symbols[i]), repeated_lines(text), again, *token_measures(text, vocabulary)))
-            columns = list(zip(*rows, strict=True)) or [()] * 9
-            kinds = [pa.int64()] * 6 + [pa.float64()] * 3
+                    rows.append((words, int(chars[i]), int(symbols[i]), repeated_lines(text), again, *token_measures(text, vocabulary), known[i]))
+            columns = list(zip(*rows, strict=True)) or [()] * 10
+            kinds = [pa.int64()] * 6 + [pa.float64()] * 3 + [pa.list_(pa.int64())]
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"), *arrays], [c.split()[0] for c in COLUMNS.split(",")]
@@ -101,13 +120,18 @@ def _same_class(a: DataFrame, b: DataFrame):
     return a["lang"].eqNullSafe(b["lang"]) & (a["size_class"] == b["size_class"])
 
 
-def _distinct_texts(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """lang, size_class and the measures of one text of each group of near copies."""
-    groups = near_duplicate_groups(docs).groupBy("doc_id").agg(F.min("component_id").alias("component_id"))
-    texts = found.where("n_words > 0").join(groups, "doc_id", "left")
-    # Rows without a doc_id have no group; equal measures tell their copies.
-    group = F.coalesce("component_id", F.xxhash64("n_words", "n_tokens", *MEASURES)).alias("group")
-    first = texts.groupBy("lang", "size_class", group).agg(F.min(F.struct("doc_id", *MEASURES)).alias("first"))
+def _distinct_texts(found: DataFrame) -> DataFrame:
+    """lang, size_class and the measures of one text of each group of near copies: texts whose
+    most common number in their sketches is the same. Equal texts are merged before anything is joined."""
+    same = ["lang", "size_class", "sketch"]
+    texts = found.where("n_words > 0").groupBy(*same).agg(F.min(F.struct("doc_id", *MEASURES)).alias("first"), F.count(F.lit(1)).alias("copies"))
+    texts = saved(texts, "sketched-texts").select("*", F.explode("sketch").alias("number"))
+    common = texts.groupBy("number").agg(F.sum("copies").alias("times"))
+    # Most numbers belong to one text only; without a row here they count once.
+    known = texts.join(common.where("times > 1"), "number", "left")
+    group = F.max(F.struct(F.coalesce("times", F.lit(1)), "number")).alias("group")
+    grouped = known.groupBy(*same).agg(group, F.min("first").alias("first"))
+    first = grouped.groupBy("lang", "size_class", "group").agg(F.min("first").alias("first"))
     return first.select("lang", "size_class", *[f"first.{c}" for c in MEASURES])
 
 
@@ -155,7 +179,7 @@ def judge_fertility(docs: DataFrame, vocabulary: str | None = None, width: float
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     found = saved(measures(docs, path), "fertility")
     found = found.withColumn("size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))) * 2))
-    bands = saved(_bands(saved(_distinct_texts(found, docs), "distinct-texts")), "bands")
+    bands = saved(_bands(saved(_distinct_texts(found), "distinct-texts")), "bands")
     judged = found.join(bands, _same_class(found, bands), "left").drop(bands["lang"], bands["size_class"])
     # A whole language can have almost no spread; the floors are what tokenizers vary by anyway.
     off = lambda c, floor: (F.col(c) - F.col(f"{c}_mid")) / F.greatest(F.col(f"{c}_dev"), F.lit(floor))

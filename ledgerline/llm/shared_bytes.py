@@ -2,8 +2,8 @@
 
 Every ``width``-byte string of a text has a key, its inner byte group with the smallest
 hash, and neighbouring strings with one key form a segment. Segments whose key occurs in
-one document only cannot repeat; a bit table of fixed size holds back most of them before
-anything is shuffled, a join the rest. Equal segments are merged. What
+one document only cannot repeat; a bit table of the shared keys holds back most of them
+before they are shuffled, a join the rest. Equal segments are merged. What
 is left under a key are segments that overlap in part. A suffix array brings their equal
 strings side by side, and adjacent common prefixes tell where ``width`` bytes agree.
 """
@@ -25,7 +25,8 @@ from ledgerline.llm.text_arrays import BYTE_VALUES, blocks, covered, minimizer_r
 KEY_BYTES = 20
 SORTED_BYTES = 1 << 20  # bytes of segments sorted together
 FILTER_BITS = 28  # 32 MB on every executor, for some 30 million shared keys
-PART_BITS = 20
+HASH_BITS = 40  # of a key, by which documents are compared
+PART_BITS = 26  # of those, inside a part of the keys
 HELD_KEYS = 4_000_000
 CROWDED = 5000  # distinct segments of a key, beyond which its strings are matched one by one
 
@@ -109,17 +110,16 @@ def filter_place(key: np.ndarray) -> np.ndarray:
     return (mix(key) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
 
 
-def _key_places(width: int):
-    """The filter places of all keys, by part of the filter; twice those that several
-    documents have."""
+def _key_hashes(width: int):
+    """The hashes of all keys, by part; twice those that several documents have."""
 
     def parts(held: list[np.ndarray]) -> pa.RecordBatch:
-        places, count = np.unique(np.concatenate(held), return_counts=True)
-        places = np.repeat(places, np.minimum(count, 2))
-        found, cuts = np.unique(places >> PART_BITS, return_index=True)
-        inner = pa.array((places & ((1 << PART_BITS) - 1)).astype(np.int32))
-        lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(places)).astype(np.int32)), inner)
-        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), lists], ["part", "places"])
+        hashes, count = np.unique(np.concatenate(held), return_counts=True)
+        hashes = np.repeat(hashes, np.minimum(count, 2))
+        found, cuts = np.unique(hashes >> PART_BITS, return_index=True)
+        inner = pa.array((hashes & ((1 << PART_BITS) - 1)).astype(np.int32))
+        lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(hashes)).astype(np.int32)), inner)
+        return pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), lists], ["part", "hashes"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
@@ -127,7 +127,8 @@ def _key_places(width: int):
             for _, _, block in blocks(batch.column("text")):
                 first, _, key = minimizer_runs(BYTE_VALUES[block.data], block.bounds, width, min(KEY_BYTES, width))
                 doc = np.searchsorted(block.bounds, first, "right") - 1
-                held.append(np.unique((doc << FILTER_BITS) + filter_place(key)) & ((1 << FILTER_BITS) - 1))
+                hashes = (mix(key) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
+                held.append(np.unique((doc << HASH_BITS) + hashes) & ((1 << HASH_BITS) - 1))
                 size += len(held[-1])
                 if size > HELD_KEYS:
                     yield parts(held)
@@ -138,37 +139,40 @@ def _key_places(width: int):
     return run
 
 
-def _seen_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One bit for each place of a part: whether it came up more than once."""
-    part, once, twice = None, None, None
-    packed = lambda: pa.RecordBatch.from_arrays(
-        [pa.array([part], pa.int32()), pa.array([np.packbits(twice).tobytes()], pa.binary())], ["part", "bits"]
-    )
+def _shared_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The part of the filter that belongs to each part of the keys: a bit is set where a hash
+    came up more than once. Rows come in order of their parts."""
+    part, held = None, []
+    rest = HASH_BITS - FILTER_BITS
+
+    def packed() -> pa.RecordBatch:
+        hashes = np.sort(np.concatenate(held))
+        bits = np.zeros(1 << (PART_BITS - rest), bool)
+        bits[hashes[1:][hashes[1:] == hashes[:-1]] >> rest] = True
+        return pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([np.packbits(bits).tobytes()], pa.binary())], ["part", "bits"])
+
     for batch in batches:
-        for number, places in zip(batch.column("part").to_pylist(), batch.column("places"), strict=True):
-            if number != part:
-                if part is not None:
-                    yield packed()
-                part, once, twice = number, np.zeros(1 << PART_BITS, bool), np.zeros(1 << PART_BITS, bool)
-            at = places.values.to_numpy()
-            twice[at[once[at]]] = True
-            twice[at[1:][at[1:] == at[:-1]]] = True
-            once[at] = True
-    if part is not None:
+        for number, hashes in zip(batch.column("part").to_pylist(), batch.column("hashes"), strict=True):
+            if number != part and held:
+                yield packed()
+                held = []
+            part = number
+            held.append(hashes.values.to_numpy())
+    if held:
         yield packed()
 
 
 def shared_key_filter(texts: DataFrame, width: int) -> np.ndarray:
-    """A table of 2**FILTER_BITS bits, set where keys of two or more documents fall.
+    """A table of 2**FILTER_BITS bits, set where the keys fall that two or more documents have.
 
-    Its size is fixed. A bit may be set by unlike keys, which lets needless segments
-    through; none that is shared is ever held back.
+    Its size is fixed. Unlike keys can fall on one bit, which lets needless segments through;
+    none that is shared is ever held back.
     """
-    places = texts.select("text").mapInArrow(_key_places(width), "part int, places array<int>")
-    found = places.repartition("part").sortWithinPartitions("part").mapInArrow(_seen_twice, "part int, bits binary")
+    hashes = texts.select("text").mapInArrow(_key_hashes(width), "part int, hashes array<int>")
+    found = hashes.repartition("part").sortWithinPartitions("part").mapInArrow(_shared_places, "part int, bits binary")
     table = np.zeros(1 << (FILTER_BITS - 3), np.uint8)
     for row in found.toLocalIterator():
-        start = row.part << (PART_BITS - 3)
+        start = row.part * len(row.bits)
         table[start : start + len(row.bits)] = np.frombuffer(row.bits, np.uint8)
     return table
 
