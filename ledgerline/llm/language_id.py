@@ -9,7 +9,6 @@ applied, its filters are folded into tables that are indexed by pairs of bytes.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -25,7 +24,6 @@ WIDTHS = (2, 3, 4)
 FILTERS = 10
 EMBEDDING = 8
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 STEP = 256  # windows looked at together, few enough to stay in the processor's cache
 
 
@@ -69,8 +67,9 @@ def cut_windows(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     return windows.reshape(-1, WINDOW), ends
 
 
-def train(windows: np.ndarray, labels: list[str], epochs: int = 12, batch: int = 64, seed: int = 5) -> LanguageModel:
-    """Fit the network with Adam on windows (rows of WINDOW bytes) and their languages."""
+def train(windows: np.ndarray, labels: list[str], steps: int = 1200, batch: int = 64, seed: int = 5) -> LanguageModel:
+    """Fit the network with Adam on windows (rows of WINDOW bytes) and their languages. The
+    steps do not depend on how many windows there are, so few are seen more often."""
     random = np.random.default_rng(seed)
     languages = sorted(set(labels))
     target = np.array([languages.index(x) for x in labels])
@@ -80,17 +79,15 @@ def train(windows: np.ndarray, labels: list[str], epochs: int = 12, batch: int =
     features = FILTERS * len(WIDTHS)
     params += [np.zeros(features, np.float32), f32(features, len(languages)) * 0.1, np.zeros(len(languages), np.float32)]
     first, second = ([np.zeros_like(p) for p in params] for _ in range(2))
-    step = 0
-    for _ in range(epochs):
-        order = random.permutation(len(windows))
-        for low in range(0, len(order), batch):
-            rows = order[low : low + batch]
-            grads = _gradients(params, windows[rows], target[rows])
-            step += 1
-            for p, g, m, v in zip(params, grads, first, second, strict=True):
-                m += 0.1 * (g - m)
-                v += 0.001 * (g * g - v)
-                p -= 0.004 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
+    turns = -(-steps * batch // len(windows))
+    order = np.concatenate([random.permutation(len(windows)) for _ in range(turns)])
+    for step in range(1, steps + 1):
+        rows = order[(step - 1) * batch : step * batch]
+        grads = _gradients(params, windows[rows], target[rows])
+        for p, g, m, v in zip(params, grads, first, second, strict=True):
+            m += 0.1 * (g - m)
+            v += 0.001 * (g * g - v)
+            p -= 0.004 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.999**step)) + 1e-8)
     embedding, *filters = params[: 1 + len(WIDTHS)]
     tables = []
     for width, weights in zip(WIDTHS, filters, strict=True):
@@ -131,11 +128,12 @@ def _gradients(params: list[np.ndarray], windows: np.ndarray, target: np.ndarray
     return [embedding_grad, *filter_grads, back.sum(axis=0), hidden.T @ error, error.sum(axis=0)]
 
 
-def training_windows(labelled: DataFrame, per_language: int = 1500) -> tuple[np.ndarray, list[str]]:
+def training_windows(labelled: DataFrame, per_language: int = 1000) -> tuple[np.ndarray, list[str]]:
     """One window each of at most ``per_language`` documents of every language.
 
     The documents with the smallest hash of their id are taken, and the window starts at a
     place that the same hash picks, so the sample does not depend on how rows are stored.
+    Up to 1,000 rows a language, Spark cuts the ranking before it shuffles.
     """
     turn = F.xxhash64("doc_id", "lang")
     order = Window.partitionBy("lang").orderBy("turn", "doc_id")
@@ -171,7 +169,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
                     total = np.concatenate([[np.zeros(len(model.languages))], np.cumsum(model.probabilities(windows), axis=0, dtype=float)])
                     mean = (total[bounds[1:]] - total[bounds[:-1]]) / np.maximum(np.diff(bounds), 1)[:, None]
                 for i in range(low, high):
-                    if model is None or not LETTER.search(texts[i].as_py() or ""):
+                    if model is None or not any(map(str.isalpha, texts[i].as_py() or "")):
                         names.append(UNKNOWN)
                         scores.append(0.0)
                     else:
@@ -188,7 +186,7 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(folds))
 
 
-def learn_languages(docs: DataFrame, per_language: int = 1500) -> LanguageModel | None:
+def learn_languages(docs: DataFrame, per_language: int = 1000) -> LanguageModel | None:
     """A model of the languages that ``docs`` (doc_id, text, lang) are labelled with, or
     None if no document is."""
     windows, labels = training_windows(docs, per_language)

@@ -66,7 +66,7 @@ def mix_sources(
     ``taken`` is size times ``copies``, the number of times the mix holds the document;
     ``finish`` is its first virtual finish time. Whole documents are taken, so a source
     ends within half a document of its target. Null and empty texts have size 0 and are
-    never taken. Repeated rows queue one after the other. Reruns give the same mix.
+    never taken, and have no finish if their whole source is empty. Repeated rows queue one after the other. Reruns give the same mix.
 
     A source's running sum is taken over slices of about ``slice_rows`` documents, cut
     by the shuffling hash, and the words of the earlier slices are added: the largest
@@ -104,7 +104,7 @@ def mix_sources(
         "target",
         copies.alias("copies"),
         (copies * F.col("size")).alias("taken"),
-        (F.col("end") / F.col("target")).alias("finish"),
+        F.try_divide("end", "target").alias("finish"),
     )
 
 
@@ -117,5 +117,6 @@ def mixed_documents(docs: DataFrame, **options: object) -> DataFrame:
     copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
     turns = mix.select("_id", "finish", "_lap", copy.alias("copy"))
     turns = turns.select("_id", "copy", (F.col("finish") + F.col("copy") * F.col("_lap")).alias("finish"))
-    out = docs.join(turns, docs["doc_id"].eqNullSafe(F.col("_id"))).drop("_id")
-    return out.orderBy("finish", "doc_id")
+    # Only the documents' own columns are left, whatever they are called.
+    out = docs.alias("docs").join(turns.alias("turns"), F.col("docs.doc_id").eqNullSafe(F.col("turns._id")))
+    return out.orderBy("turns.finish", "docs.doc_id").select("docs.*")
