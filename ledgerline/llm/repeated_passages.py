@@ -1,4 +1,4 @@
-"""Removing long passages that occur more than once, by a compacted de Bruijn graph.
+"""Removing long passages that occur more than once, by the edges of a de Bruijn graph.
 
 The edges of the graph are the runs of ``width`` words (k-mers) of all documents; an edge
 that occurs twice marks a repeated passage. Neighbouring edges that share their smallest
