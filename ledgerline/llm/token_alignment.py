@@ -42,6 +42,7 @@ LINKS = (
     " n_links bigint, groups_sha256 string"
 )
 SPACE_PIECE = "▁"
+KNOWN_WORDS, KNOWN_LENGTH = 300_000, 40  # words whose pieces a task remembers, and their characters
 
 
 @dataclass
@@ -105,6 +106,26 @@ def piece_tokenizer(path: str) -> tuple[SentencePieceProcessor, pa.Array]:
     return model, pa.array(table, pa.binary())
 
 
+@lru_cache(maxsize=2)
+def _known_pieces(path: str) -> dict[str, list[int]]:
+    """What has been encoded with a piece model so far."""
+    return {}
+
+
+def word_pieces(words: list[str], path: str) -> list[list[int]]:
+    """The pieces of words that begin with a space; only new words are encoded."""
+    model, known = piece_tokenizer(path)[0], _known_pieces(path)
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [w for w in words if w not in known]
+    # The model puts a space before what it encodes.
+    found = model.encode([w[1:] for w in new], num_threads=1)
+    lone = [model.piece_to_id(SPACE_PIECE)]
+    fresh = dict(zip(new, [x or lone for x in found], strict=True))
+    known.update({w: x for w, x in fresh.items() if len(w) <= KNOWN_LENGTH})
+    return [fresh.get(w) or known[w] for w in words]
+
+
 def _lists(ids: np.ndarray | pa.Array, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32()), ids)
 
@@ -118,7 +139,6 @@ def byte_tokens(texts: pa.Array, path: str) -> pa.ListArray:
 def piece_tokens(texts: pa.Array, path: str) -> pa.ListArray:
     """Tokens of texts that begin with a space. No piece reaches over a space that follows
     something else, so each different word with the spaces before it is encoded once."""
-    model, _ = piece_tokenizer(path)
     _, _, block = next(blocks(texts, texts.nbytes + 1))
     space = block.data == 32
     begins = space.copy()
@@ -127,10 +147,7 @@ def piece_tokens(texts: pa.Array, path: str) -> pa.ListArray:
     at = np.flatnonzero(begins)
     offsets = pa.py_buffer(np.append(at, len(block.data)).astype(np.int64))
     words = pa.Array.from_buffers(pa.large_string(), len(at), [None, offsets, pa.py_buffer(block.data)]).dictionary_encode()
-    # The model puts a space before what it encodes.
-    found = model.encode([w[1:] for w in words.dictionary.to_pylist()], num_threads=1)
-    lone = model.piece_to_id(SPACE_PIECE)
-    found = [x or [lone] for x in found]
+    found = word_pieces(words.dictionary.to_pylist(), path)
     sizes = np.array([len(x) for x in found], np.int64)
     known = _lists(pa.array(np.fromiter(chain.from_iterable(found), np.int32, int(sizes.sum()))), sizes)
     tokens = known.take(words.indices)
