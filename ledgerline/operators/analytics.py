@@ -384,32 +384,41 @@ def ledger_balance_forecast(balances: DataFrame, mapping: DataFrame, history_fro
     )
 
 
-def posting_anomaly_scores(postings: DataFrame) -> DataFrame:
-    """Score each distinct posting by how unusual it is for its debit account.
-
-    ``amount_z`` is the distance of log10 of the debit amount from the account's
-    mean, in standard deviations; ``pair_rarity`` is -log10 of the share of the
-    account's postings that go to this credit account.  ``score`` adds the two.
-    Statistics are aggregates per account and per account pair; the per-account
-    table is joined back with a size-checked broadcast or, when large, a shuffle
-    join that AQE splits for hot accounts.
+def posting_anomaly_scores(postings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Score each distinct posting by how unusual it is for its two accounts.
+
+    For each leg, ``amount_z`` is the distance of log10 of the amount from the mean of the
+    account's legs on that side, in standard deviations, and ``pair_rarity`` is -log10 of the
+    share of those legs that have this counterparty's ledger account (for an account without a
+    number: this counterparty). A posting gets the greater value of its legs, and ``score``
+    is the sum of both. Without an amount, or where all amounts are alike, ``amount_z`` is 0.
     """
-    from ledgerline.sizing import broadcast_if_small
-
-    p = distinct_postings(postings)
-    mag = F.log10(F.greatest(F.abs(F.col("debet_amount").cast("double")), F.lit(0.01)))
-    stats = p.groupBy("debet_account_rk").agg(
-        F.avg(mag).alias("_mean"), F.stddev_pop(mag).alias("_std"), F.count(F.lit(1)).alias("_n")
-    )
-    pairs = p.groupBy("debet_account_rk", "credit_account_rk").agg(F.count(F.lit(1)).alias("_pair_n"))
-    scored = p.join(broadcast_if_small(stats), "debet_account_rk", "left").join(
-        pairs, ["debet_account_rk", "credit_account_rk"], "left"
-    )
-    z = F.when(F.col("_std") > 0, F.abs(mag - F.col("_mean")) / F.col("_std")).otherwise(F.lit(0.0))
-    rarity = -F.log10(F.col("_pair_n") / F.col("_n"))
-    return scored.select(
-        *POSTING_COLUMNS,
-        F.when(F.col("debet_amount").isNotNull(), z).alias("amount_z"),
-        rarity.alias("pair_rarity"),
-        (F.coalesce(F.when(F.col("debet_amount").isNotNull(), z), F.lit(0.0)) + rarity).alias("score"),
-    )
+    numbers = accounts.groupBy("account_rk").agg(F.max(ledger_prefix(F.col("account_number"))).alias("ledger"))
+    legs = posting_legs(distinct_postings(postings), keep_posting=True)
+    partner = F.when(F.col("leg") == "debit", F.col("credit_account_rk")).otherwise(F.col("debet_account_rk"))
+    legs = legs.withColumn("partner", partner).join(numbers.withColumnRenamed("account_rk", "partner"), "partner", "left")
+    legs = legs.select(
+        *POSTING_COLUMNS, "leg", "account_rk", F.coalesce("ledger", F.col("partner").cast("string")).alias("partner"),
+        F.log10(F.greatest(F.abs(F.col("amount").cast("double")), F.lit(0.01))).alias("size"),
+        F.col("amount").isNotNull().alias("known"),
+    ).withColumn("size", F.when(F.col("known"), F.col("size")))
+    # One aggregate per account, side and partner; the account's own figures are sums over it.
+    pairs = legs.groupBy("account_rk", "leg", "partner").agg(
+        F.count(F.lit(1)).alias("n"), F.count("size").alias("sizes"), F.sum("size").alias("total"), F.sum(F.col("size") * F.col("size")).alias("squares")
+    )
+    own = pairs.groupBy(F.col("account_rk").alias("of_account"), F.col("leg").alias("of_leg")).agg(
+        *[F.sum(c).alias(f"all_{c}") for c in ("n", "sizes", "total", "squares")]
+    )
+    mean = F.try_divide("all_total", "all_sizes")
+    spread = F.sqrt(F.greatest(F.try_divide("all_squares", "all_sizes") - mean * mean, F.lit(0.0)))
+    same = F.col("account_rk").eqNullSafe(F.col("of_account")) & (F.col("leg") == F.col("of_leg"))
+    usual = pairs.join(own, same).select(
+        "of_account", "of_leg", F.col("partner").alias("of_partner"), mean.alias("mean"), spread.alias("spread"),
+        (-F.log10(F.col("n") / F.col("all_n"))).alias("rarity"),
+    )
+    scored = legs.join(usual, same & F.col("partner").eqNullSafe(F.col("of_partner")))
+    # Sums of equal sizes leave a spread of rounding errors.
+    z = F.when(F.col("spread") > 1e-6, F.abs(F.col("size") - F.col("mean")) / F.col("spread"))
+    return scored.groupBy(*POSTING_COLUMNS).agg(
+        F.coalesce(F.max(z), F.lit(0.0)).alias("amount_z"), F.max(F.abs("rarity")).alias("pair_rarity")
+    ).withColumn("score", F.col("amount_z") + F.col("pair_rarity"))

@@ -162,7 +162,8 @@ def rate_overlaps(rates: DataFrame) -> DataFrame:
     Pairs are counted without listing them: of the n(n-1)/2 pairs of a currency's
     closed intervals, exactly those with one interval ending before the other
     starts are disjoint, and for each interval the number of intervals ending
-    before its start is a running count over the sorted start and end events.
+    before its start is a running count over the sorted start and end events. The first day
+    covered twice is the first start with another interval still in force.
     """
     rows = rates.dropDuplicates().where(
         F.col("data_actual_end_date").isNotNull()
@@ -176,19 +177,13 @@ def rate_overlaps(rates: DataFrame) -> DataFrame:
     w = Window.partitionBy("currency_rk").orderBy("day", F.desc("kind")).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    ended_before = events.withColumn("_ended", F.sum(1 - F.col("kind")).over(w)).where("kind = 1")
-    disjoint = ended_before.groupBy("currency_rk").agg(F.sum("_ended").alias("disjoint"))
-    counts = rows.groupBy("currency_rk").agg(F.count(F.lit(1)).alias("n"))
-    pairs = counts.join(disjoint, "currency_rk").select(
-        "currency_rk", (F.col("n") * (F.col("n") - 1) / 2 - F.col("disjoint")).cast("long").alias("pairs")
+    started = events.select("*", F.sum(1 - F.col("kind")).over(w).alias("ended"), F.sum("kind").over(w).alias("started")).where("kind = 1")
+    in_force = F.col("started") - F.col("ended")
+    found = started.groupBy("currency_rk").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("ended").alias("disjoint"), F.min(F.when(in_force > 1, F.col("day"))).alias("first_day")
     )
-    days = rows.select(
-        "currency_rk", F.explode(F.sequence("data_actual_date", "data_actual_end_date")).alias("day")
-    )
-    first_day = days.groupBy("currency_rk", "day").count().where("count >= 2").groupBy(
-        "currency_rk"
-    ).agg(F.min("day").alias("first_day"))
-    return pairs.where("pairs > 0").join(first_day, "currency_rk", "left")
+    pairs = (F.col("n") * (F.col("n") - 1) / 2 - F.col("disjoint")).cast("long")
+    return found.select("currency_rk", pairs.alias("pairs"), "first_day").where("pairs > 0")
 
 
 def rate_gaps(rates: DataFrame, lo, hi) -> DataFrame:

@@ -6,6 +6,8 @@ currency with a BETWEEN residual, which compares each fact row with every versio
 its currency), the versions are expanded to one row per currency and covered day of
 the window a job needs.  That calendar is bounded by currencies x days, independent
 of the fact volume, and facts reach it through a plain equi-join on (currency, day).
+Without a window the days end with the last start of any version. After it versions only
+end, so one row per currency tells the rest, however far away the last end date is.
 """
 
 import datetime as dt
@@ -57,7 +59,9 @@ class RateCalendar:
     ``days`` has one row per currency and covered day in the window: ``versions``
     counts the distinct versions in force, ``rate`` is the rate of a version (which
     may be null).  ``rated`` lists the currencies that have any rate row.  The
-    window is the caller's [lo, hi] cut down to the days versions cover at all.
+    window is the caller's [lo, hi] cut down to the days versions cover at all; without
+    ``hi`` it ends with the last start, and ``later`` has a row for each currency with
+    versions in force beyond: the last day covered, the last day covered twice, the rate.
     """
 
     def __init__(self, rates: DataFrame, lo=None, hi=None):
@@ -70,8 +74,10 @@ class RateCalendar:
             F.count(F.lit(1)).alias("n"),
             F.min(F.when(F.col("data_actual_end_date").isNotNull(), F.col("data_actual_date"))).alias("lo"),
             F.max("data_actual_end_date").alias("hi"),
+            F.max(F.when(F.col("data_actual_date") <= F.col("data_actual_end_date"), F.col("data_actual_date"))).alias("start"),
         ).first()
-        extent = (stats.lo, stats.hi) if stats.lo is not None else None
+        self.last_start = stats.start if hi is None else None
+        extent = (stats.lo, self.last_start or stats.hi) if stats.lo is not None else None
         self.lo = as_date(lo) if lo is not None else (extent[0] if extent else None)
         self.hi = as_date(hi) if hi is not None else (extent[1] if extent else None)
         self.bounded = lo is not None and hi is not None
@@ -98,6 +104,23 @@ class RateCalendar:
                 )
             )
 
+        if self.last_start is not None:
+            open_then = versions.where(F.col("data_actual_end_date") > F.lit(self.last_start))
+            ends = F.sort_array(F.collect_list("data_actual_end_date"), asc=False)
+            self.later = open_then.groupBy("currency_rk").agg(
+                F.max("data_actual_end_date").alias("until"), F.get(ends, F.lit(1)).alias("shared_until"),
+                F.max_by("reduced_cource", "data_actual_end_date").cast(RATE).alias("rate"),
+            )
+
+    def _lookup(self) -> DataFrame:
+        """``days``, and ``later`` under the day after the last start."""
+        shared = F.when(F.col("versions") > 1, F.col("on_date"))
+        rows = self.days.select("currency_rk", "on_date", F.col("on_date"), shared, "rate")
+        if self.last_start is not None:
+            after = F.date_add(F.lit(self.last_start), 1)
+            rows = rows.union(self.later.select("currency_rk", after, "until", "shared_until", "rate"))
+        return rows.toDF("_rc_cur", "_rc_day", "_rc_until", "_rc_shared", "_rc_rate")
+
     def _small_side(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else broadcast_if_small(df)
 
@@ -120,21 +143,18 @@ class RateCalendar:
         rated = self._small_side(
             self.rated.select(F.col("currency_rk").alias("_rc_rated"))
         )
-        cal = self._small_side(
-            self.days.select(
-                F.col("currency_rk").alias("_rc_cur"),
-                F.col("on_date").alias("_rc_day"),
-                F.col("versions").alias("_rc_versions"),
-                F.col("rate").alias("_rc_rate"),
-            )
-        )
+        cal = self._small_side(self._lookup())
+        on_day = F.col(day)
+        if self.last_start is not None:
+            last = F.lit(self.last_start)
+            on_day = F.when(F.col(day) > last, F.date_add(last, 1)).otherwise(F.col(day))
         joined = df.join(rated, F.col(currency) == F.col("_rc_rated"), "left").join(
             cal,
-            (F.col(currency) == F.col("_rc_cur")) & (F.col(day) == F.col("_rc_day")),
+            (F.col(currency) == F.col("_rc_cur")) & (on_day == F.col("_rc_day")),
             "left",
         )
         is_rated = F.col("_rc_rated").isNotNull()
-        covered = F.col("_rc_cur").isNotNull()
+        covered = F.col("_rc_cur").isNotNull() & (F.col(day) <= F.col("_rc_until"))
         gap_rate = one_rate() if gap == "one" else F.lit(None).cast(RATE)
         null_cur_rate = one_rate() if null_currency == "one" else F.lit(None).cast(RATE)
         rate = (
@@ -149,8 +169,8 @@ class RateCalendar:
                 F.raise_error(F.lit(WINDOW_ERROR)),
             ).otherwise(rate)
         # As a filter the check holds even where nobody reads the rate.
-        single = F.when(F.col("_rc_versions") > 1, F.raise_error(F.lit(OVERLAP_ERROR)).cast("boolean"))
+        single = F.when(F.col(day) <= F.col("_rc_shared"), F.raise_error(F.lit(OVERLAP_ERROR)).cast("boolean"))
         result = joined.where(single.otherwise(F.lit(True))).withColumn(out, rate.cast(RATE))
         if gap == "drop":
             result = result.where(F.col(currency).isNull() | ~is_rated | covered)
-        return result.drop("_rc_rated", "_rc_cur", "_rc_day", "_rc_versions", "_rc_rate")
+        return result.drop("_rc_rated", "_rc_cur", "_rc_day", "_rc_until", "_rc_shared", "_rc_rate")

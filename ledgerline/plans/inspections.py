@@ -261,5 +261,6 @@ def balance_forecast(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def posting_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """How unusual each posting's amount and counterparty are for its debit account."""
-    return an.posting_anomaly_scores(_t(spark, folder).postings())
+    """How unusual each posting's amount and counterparty are for its accounts."""
+    t = _t(spark, folder)
+    return an.posting_anomaly_scores(t.postings(), t.accounts())
