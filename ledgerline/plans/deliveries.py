@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.money import AMOUNT, MEASURE
 from ledgerline.operators.postings import distinct_postings
+from ledgerline.operators.version_repair import repaired_versions
 from ledgerline.plans import half_year as hy
 from ledgerline.plans import jobs
 from ledgerline.plans.loads import delivered_rows, load_delivery, load_extract, seed_detail_layer
-from ledgerline.schemas import BALANCES, BY_EXTRACT, POSTINGS
+from ledgerline.schemas import ACCOUNTS, BALANCES, BY_EXTRACT, POSTINGS
 from ledgerline.sources.extracts import parse_extract, posting_dates
 from ledgerline.sources.tables import LedgerTables
 
@@ -64,6 +65,14 @@ def load_accounts_extract(spark: SparkSession, folder: str) -> DataFrame:
     return _load_one(spark, folder, "md_account_d")
 
 
+def account_version_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """The account dimension after the delivery, rewritten with one version a day."""
+    loaded = load_accounts_extract(spark, folder)
+    table = hy.warehouse(spark, "repair-accounts").detail(ACCOUNTS)
+    table.overwrite(repaired_versions(loaded, "account_rk", "data_actual_date", "data_actual_end_date"), note="one version a day")
+    return table.read()
+
+
 def load_balances_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Upsert the delivered balance files into the balance snapshot."""
     return _load_one(spark, folder, "ft_balance_f")

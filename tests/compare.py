@@ -9,7 +9,7 @@ import duckdb
 
 LEDGER_TABLES = [
     "postings", "balances", "accounts", "currencies", "exchange_rates", "ledger_accounts",
-    "extract_lines", "run_log",
+    "extract_lines", "posting_lines", "run_log",
 ]
 
 
