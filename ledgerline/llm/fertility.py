@@ -1,6 +1,6 @@
-"""Quality rules from how a public tokenizer splits a text.
+"""Quality rules from how public tokenizers split a text.
 
-Clean prose of a language has a typical number of characters per token, few tokens that
+To each vocabulary, clean prose of a language has a typical number of characters per token, few tokens that
 hold only part of a character, and a token entropy that grows steadily with length. The
 bands of what is typical are medians and median deviations over the distinct texts of a
 language and size class; texts far outside a band are rejected. Near copies are told by
@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from pathlib import Path
 
@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.saved import saved
 from ledgerline.llm.text_arrays import BYTE_VALUES, SPACE, blocks, covered, inner_windows, mix, range_hashes, window_hashes
 
-VOCABULARY = "byte_bpe_50k.tiktoken"
-# How the vocabulary's texts were split before its merges were learned.
+VOCABULARIES = ("byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken")
+# How the vocabularies' texts were split before its merges were learned.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SYMBOLS = np.isin(np.arange(256), list(b"#*$%&|<>"))
 BANDS, BAND_BINS = 8, 4  # numbers in a sketch, and least hashes behind each
@@ -33,11 +33,15 @@ FEW = 20  # distinct texts that a band needs at least, if the language has them
 MEASURES = ["chars_per_token", "byte_share", "entropy"]
 COLUMNS = (
     "doc_id bigint, lang string, n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,"
-    " n_repeat_words bigint, n_tokens bigint, chars_per_token double, byte_share double, entropy double,"
-    " sketch array<bigint>"
+    " n_repeat_words bigint, sketch array<bigint>, n_tokens bigint"
 )
 
 
+def measure_names(vocabulary: int) -> list[str]:
+    """The measures' columns for a vocabulary by its number: chars_per_token, chars_per_token_2."""
+    return [f"{m}_{vocabulary + 1}" if vocabulary else m for m in MEASURES]
+
+
 @lru_cache(maxsize=2)
 def tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
     """The tokenizer of a rank file, and which of its tokens hold part of a character."""
@@ -83,8 +87,11 @@ def repeated_lines(text: str) -> int:
     return len(lines) - len(set(lines))
 
 
-def measures(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """Per document the counts of words, symbols and repeats, and the token measures."""
+def measures(docs: DataFrame, vocabularies: Sequence[str]) -> DataFrame:
+    """Per document the counts of words, symbols and repeats, the first vocabulary's number of
+    tokens, and the token measures of each vocabulary."""
+    kinds = [f"{name} double" for k in range(len(vocabularies)) for name in measure_names(k)]
+    schema = ", ".join([COLUMNS, *kinds])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,27 +111,29 @@ def measures(docs: DataFrame, vocabulary: str) -> DataFrame:
                         if len(found) < words - 4:
                             at = np.flatnonzero(count[which] > 1)
                             again = int(covered(at, at + 5, words).sum())
-                    rows.append((words, int(chars[i]), int(symbols[i]), repeated_lines(text), again, *token_measures(text, vocabulary), known[i]))
-            columns = list(zip(*rows, strict=True)) or [()] * 10
-            kinds = [pa.int64()] * 6 + [pa.float64()] * 3 + [pa.list_(pa.int64())]
+                    (n_tokens, *first), *others = (token_measures(text, v) for v in vocabularies)
+                    counts = (words, int(chars[i]), int(symbols[i]), repeated_lines(text), again, known[i], n_tokens)
+                    rows.append((*counts, *first, *(m for found in others for m in found[1:])))
+            kinds = [pa.int64()] * 5 + [pa.list_(pa.int64()), pa.int64()] + [pa.float64()] * (len(MEASURES) * len(vocabularies))
+            columns = list(zip(*rows, strict=True)) or [()] * len(kinds)
             arrays = [pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("lang"), *arrays], [c.split()[0] for c in COLUMNS.split(",")]
+                [batch.column("doc_id"), batch.column("lang"), *arrays], [c.split()[0] for c in schema.split(",")]
             )
 
     plain = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("lang").cast("string").alias("lang"), "text")
-    return plain.mapInArrow(run, COLUMNS)
+    return plain.mapInArrow(run, schema)
 
 
 def _same_class(a: DataFrame, b: DataFrame):
     return a["lang"].eqNullSafe(b["lang"]) & (a["size_class"] == b["size_class"])
 
 
-def _distinct_texts(found: DataFrame) -> DataFrame:
+def _distinct_texts(found: DataFrame, names: list[str]) -> DataFrame:
     """lang, size_class and the measures of one text of each group of near copies: texts whose
     most common number in their sketches is the same. Equal texts are merged before anything is joined."""
     same = ["lang", "size_class", "sketch"]
-    texts = found.where("n_words > 0").groupBy(*same).agg(F.min(F.struct("doc_id", *MEASURES)).alias("first"), F.count(F.lit(1)).alias("copies"))
+    texts = found.where("n_words > 0").groupBy(*same).agg(F.min(F.struct("doc_id", *names)).alias("first"), F.count(F.lit(1)).alias("copies"))
     texts = saved(texts, "sketched-texts").select("*", F.explode("sketch").alias("number"))
     common = texts.groupBy("number").agg(F.sum("copies").alias("times"))
     # Most numbers belong to one text only; without a row here they count once.
@@ -132,10 +141,10 @@ def _distinct_texts(found: DataFrame) -> DataFrame:
     group = F.max(F.struct(F.coalesce("times", F.lit(1)), "number")).alias("group")
     grouped = known.groupBy(*same).agg(group, F.min("first").alias("first"))
     first = grouped.groupBy("lang", "size_class", "group").agg(F.min("first").alias("first"))
-    return first.select("lang", "size_class", *[f"first.{c}" for c in MEASURES])
+    return first.select("lang", "size_class", *[f"first.{c}" for c in names])
 
 
-def _bands(texts: DataFrame) -> DataFrame:
+def _bands(texts: DataFrame, names: list[str]) -> DataFrame:
     """Per lang and size_class the median (_mid) and median deviation (_dev) of each measure.
 
     A class with fewer than ``FEW`` texts takes in the nearest classes of its language until
@@ -148,45 +157,45 @@ def _bands(texts: DataFrame) -> DataFrame:
     closer = closer.rangeBetween(Window.unboundedPreceding, -1)
     pools = pools.withColumn("before", F.coalesce(F.sum("near_n").over(closer), F.lit(0))).where(F.col("before") < FEW)
     pools = pools.select("lang", "size_class", "near_lang", "near_class")
-    values = texts.select(F.col("lang").alias("of_lang"), F.col("size_class").alias("of_class"), *MEASURES)
+    values = texts.select(F.col("lang").alias("of_lang"), F.col("size_class").alias("of_class"), *names)
     pooled = values.join(pools, F.col("of_lang").eqNullSafe(F.col("near_lang")) & (F.col("of_class") == F.col("near_class")))
-    pooled = saved(pooled.select("lang", "size_class", (F.col("of_class") == F.col("size_class")).alias("own"), *MEASURES), "pooled-texts")
+    pooled = saved(pooled.select("lang", "size_class", (F.col("of_class") == F.col("size_class")).alias("own"), *names), "pooled-texts")
     median = lambda c: F.percentile_approx(c, 0.5, 1000)
-    middle = saved(pooled.groupBy("lang", "size_class").agg(*[median(c).alias(f"{c}_mid") for c in MEASURES]), "medians")
+    middle = saved(pooled.groupBy("lang", "size_class").agg(*[median(c).alias(f"{c}_mid") for c in names]), "medians")
     known = pooled.join(middle, _same_class(pooled, middle)).drop(middle["lang"], middle["size_class"])
-    away = {c: F.abs(F.col(c) - F.col(f"{c}_mid")) for c in MEASURES}
-    spread = known.groupBy("lang", "size_class").agg(*[median(away[c]).alias(f"{c}_dev") for c in MEASURES])
-    usual = known.where("own").groupBy(F.col("lang").alias("usual_lang")).agg(*[median(away[c]).alias(f"{c}_usual") for c in MEASURES])
+    away = {c: F.abs(F.col(c) - F.col(f"{c}_mid")) for c in names}
+    spread = known.groupBy("lang", "size_class").agg(*[median(away[c]).alias(f"{c}_dev") for c in names])
+    usual = known.where("own").groupBy(F.col("lang").alias("usual_lang")).agg(*[median(away[c]).alias(f"{c}_usual") for c in names])
     bands = middle.join(spread, _same_class(middle, spread)).drop(spread["lang"], spread["size_class"])
     return bands.join(usual, F.col("lang").eqNullSafe(F.col("usual_lang"))).select(
-        "lang", "size_class", *[f"{c}_mid" for c in MEASURES],
-        *[F.greatest(f"{c}_dev", f"{c}_usual").alias(f"{c}_dev") for c in MEASURES],
+        "lang", "size_class", *[f"{c}_mid" for c in names],
+        *[F.greatest(f"{c}_dev", f"{c}_usual").alias(f"{c}_dev") for c in names],
     )
 
 
-def judge_fertility(docs: DataFrame, vocabulary: str | None = None, width: float = 10.0, entropy_width: float = 4.0) -> DataFrame:
+def judge_fertility(docs: DataFrame, vocabularies: Sequence[str] | None = None, width: float = 10.0, entropy_width: float = 4.0) -> DataFrame:
     """Every document with its measures, base_failed and kept.
 
-    ``vocabulary`` is a rank file, by default the one in the folder TOKENIZER_DIR. A text
+    ``vocabularies`` are rank files, by default two in the folder TOKENIZER_DIR. A text
     fails the base rules with fewer than 10 words, or with over 20% of its words in
-    repeated runs of five. Beyond that it is kept if its characters per token and its share
+    repeated runs of five. Beyond that it is kept if, to every vocabulary, its characters per token and its share
     of partial characters are within ``width`` median deviations of the median of its
     language and size class, and its entropy is at most ``entropy_width`` of them below.
     Near copies count once in these medians, and classes with few texts borrow from the
     nearest ones. Null and empty texts fail; documents without a language form a group of
     their own; a repeated row is judged like the first.
     """
-    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    found = saved(measures(docs, path), "fertility")
+    paths = vocabularies or [os.path.join(os.environ["TOKENIZER_DIR"], v) for v in VOCABULARIES]
+    names = [name for k in range(len(paths)) for name in measure_names(k)]
+    found = saved(measures(docs, paths), "fertility")
     found = found.withColumn("size_class", F.floor(F.log2(F.greatest("n_tokens", F.lit(1))) * 2))
-    bands = saved(_bands(saved(_distinct_texts(found), "distinct-texts")), "bands")
+    bands = saved(_bands(saved(_distinct_texts(found, names), "distinct-texts"), names), "bands")
     judged = found.join(bands, _same_class(found, bands), "left").drop(bands["lang"], bands["size_class"])
     # A whole language can have almost no spread; the floors are what tokenizers vary by anyway.
     off = lambda c, floor: (F.col(c) - F.col(f"{c}_mid")) / F.greatest(F.col(f"{c}_dev"), F.lit(floor))
-    typical = (
-        (F.abs(off("chars_per_token", 0.02)) <= width)
-        & (off("byte_share", 0.005) <= width)
-        & (off("entropy", 0.04) >= -entropy_width)
-    )
+    typical = F.lit(True)
+    for k in range(len(paths)):
+        chars, partial, entropy = measure_names(k)
+        typical &= (F.abs(off(chars, 0.02)) <= width) & (off(partial, 0.005) <= width) & (off(entropy, 0.04) >= -entropy_width)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return judged.withColumn("base_failed", failed).withColumn("kept", ~failed & F.coalesce(typical, F.lit(False)))

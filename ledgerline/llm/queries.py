@@ -66,10 +66,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenizer_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Which documents read like clean prose to a public tokenizer."""
+    """Which documents read like clean prose to two public tokenizers."""
     found = fertility.judge_fertility(_table(spark, folder, "documents"))
     counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
-    return found.select(*counts, "chars_per_token", "byte_share", "entropy")
+    return found.select(*counts, *[name for k in (0, 1) for name in fertility.measure_names(k)])
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,7 +129,7 @@ def minimizer_runs(
     window, the number of windows and the key's hash of each run.
     """
     grams = window_hashes(values, key_width)
-    place = np.uint64((1 << 28) - 1)
+    place = np.uint64((1 << 31) - 1)  # no string of Spark's is longer
     ranked = (grams & ~place) | (np.arange(len(grams), dtype=np.uint64) & place)
     at = (sliding_min(ranked, width - key_width + 1) & place).astype(np.int64)
     inner = inner_windows(bounds, width)[: len(at)]
