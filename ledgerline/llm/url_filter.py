@@ -1,8 +1,8 @@
 """Judging page addresses: host rules first, a small classifier for the rest.
 
 The classifier is a logistic regression on hashed character n-grams of host and
-path. It learns from a small table of labelled addresses, so it recognises how unwanted
-sites tend to be named rather than listing them. Everything runs in the JVM.
+path. It learns from a small table of labelled addresses, made from words for what unwanted
+and ordinary sites are about, and recognises these in other names. Everything runs in the JVM.
 """
 
 from __future__ import annotations
@@ -24,36 +24,37 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 
-# Made-up host names, as unwanted and ordinary sites tend to have them.
+# What unwanted sites are usually about: gambling, drugs, sex, spam, loans, fakes, stolen goods.
 UNWANTED = """
-casino-royal casino-win best-casino online-casino casino free-bets bets-now sport-bets bets poker-win
-cheap-pills pills-online buy-pills cheap-meds viagra-shop spam-farm link-farm seo-spam spam-mail spam
-ads-track ad-track track-ads popup-ads ads adult-x adult-cams xxx-adult x-videos adult fast-loans
-payday-loan replica-watch free-crack free-download win-prizes hot-singles cheap-shoes
+casino poker roulette slots jackpot lottery betting bets gambling bingo pills viagra meds steroids botox
+porn xxx escort cams adult hookup singles spam ads popup tracker clicks loans payday forex replica
+counterfeit crack keygen warez torrent malware phishing prizes miracle
 """
 ORDINARY = """
-news daily garden weather city-library museum university physics kitchen travel chairs wiki software cycling
-school open-data theatre thornton station hospital north-coast farmers tracking-birds winter-sport ethan thering
-heather tension bridge river table humble thimble thread tithe thousand mother brother weather together another
-nation attention mention fashion passion session thing nothing reading meeting morning evening spring strings
-house mountain forest island harbour village castle orchard meadow lantern window paper letters history
-science biology chemistry geology astronomy music painting sculpture poetry cinema radio television journal
-magazine archive gallery concert festival football tennis rowing swimming climbing running bakery butcher
-grocer tailor carpenter plumber builders architect engineer doctor dentist pharmacy clinic nurse teacher
-student college academy institute council parliament ministry embassy court police railway airport ferry
+news daily garden weather library museum university physics kitchen travel chairs wiki software cycling
+school theatre station hospital coast farmers winter bridge river table mother brother nation session
+meeting morning evening spring house mountain forest island harbour village castle orchard meadow lantern
+window paper letters history science biology chemistry geology astronomy music painting sculpture poetry
+cinema radio television journal magazine archive gallery concert festival football tennis rowing swimming
+climbing running bakery butcher grocer tailor carpenter plumber builders architect engineer doctor dentist
+pharmacy clinic nurse teacher student college academy institute council parliament ministry embassy court
+police railway airport ferry
 """
-UNWANTED_PATHS = ("/play/bonus", "/en/1", "/order/cheap", "/click?x=1", "/win", "/fr/22.html")
-ORDINARY_PATHS = ("/about.html", "/en/14", "/history/2021", "/de/5/", "/contact", "/es/310", "/fr/8.html")
+# Sites of both kinds add such words to their names, so these tell nothing.
+ADDED = "best online top now club shop world my the zone".split()
+UNWANTED_PATHS = ("/", "/en/", "/index.html", "/play/bonus", "/order/now", "/win")
+ORDINARY_PATHS = ("/", "/en/", "/index.html", "/about.html", "/history/2021", "/contact")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in training table: url, label (1.0 for unwanted)."""
-    kinds = ((1.0, UNWANTED.split(), UNWANTED_PATHS), (0.0, ORDINARY.split(), ORDINARY_PATHS))
-    rows = [
-        (f"https://{host}.example.com{paths[i % len(paths)]}", label)
-        for label, hosts, paths in kinds
-        for i, host in enumerate(hosts)
-    ]
+    """The built-in training table: url, label (1.0 for unwanted). Each word makes three
+    host names: by itself, after an added word and before another."""
+    rows = []
+    for label, words, paths in ((1.0, UNWANTED.split(), UNWANTED_PATHS), (0.0, ORDINARY.split(), ORDINARY_PATHS)):
+        for i, word in enumerate(words):
+            before, after = ADDED[i % len(ADDED)], ADDED[(i + 3) % len(ADDED)]
+            for k, host in enumerate((word, f"{before}-{word}", f"{word}-{after}")):
+                rows.append((f"https://www.{host}.org{paths[(i + k) % len(paths)]}", label))
     return spark.createDataFrame(rows, "url string, label double")
 
 

@@ -13,6 +13,7 @@ import corpus_pipeline
 from ledgerline.llm import queries
 from ledgerline.llm.language_id import identify_languages, learn_languages
 from ledgerline.llm.source_mix import mix_sources, mixed_documents
+from ledgerline.llm.url_filter import judge_urls, labelled_urls
 
 FOLDER = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
 WORD, LETTERS = re.compile(r"[^\x20\x09-\x0D]+"), re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -76,6 +77,20 @@ def test_url_rules(spark):
         assert row.verdict == max(fits)[2] if fits else row.verdict in ("allow", "block")
 
 
+def test_unseen_host_names(spark):
+    """Of names that the training table lacks (made up for the test), ordinary ones pass and
+    most unwanted ones are told by their topics."""
+    bad = "casinos-paradise mega-jackpots superpoker24 viagra4you pillstore xxxmovies hotcams instantloans adserver spammers betting-tips warezking"
+    good = "stonebridge-rowing oldtownmuseum teachers-union riverside-bakery newsroom historians gardeners-almanac lighthouse ceramics quilting beekeepers zoology"
+    seen = {r.url.split("/")[2] for r in labelled_urls(spark).collect()}
+    names = [(n, "block") for n in bad.split()] + [(n, "allow") for n in good.split()]
+    pages = spark.createDataFrame([(i, f"https://{n}.co.uk/en/7") for i, (n, _) in enumerate(names)], "page_id long, url string")
+    got = {r.page_id: r.verdict for r in judge_urls(pages, labelled_urls(spark)).collect()}
+    assert not any(f"www.{n}.org" in seen for n, _ in names)
+    assert all(got[i] == "allow" for i, (_, kind) in enumerate(names) if kind == "allow")
+    assert sum(got[i] == "block" for i, (_, kind) in enumerate(names) if kind == "block") > len(bad.split()) / 2
+
+
 def test_mix_nears_its_targets(spark, texts):
     got = rows(spark, queries.source_mixture)
     taken, longest = {}, {}
