@@ -55,11 +55,11 @@ def tokenizer(path: str) -> tuple[tiktoken.Encoding, np.ndarray]:
 def token_measures(text: str, path: str) -> tuple[int, float, float, float]:
     """Tokens, characters per token, share of partial characters, entropy in bits."""
     encoding, partial = tokenizer(path)
-    tokens = encoding.encode_to_numpy(text, disallowed_special=())
+    tokens = np.array(encoding.encode_ordinary(text), np.int32)
     if not len(tokens):
         return 0, 0.0, 0.0, 0.0
-    counts = np.bincount(tokens)
-    share = counts[counts > 0] / len(tokens)
+    ordered = np.sort(tokens)
+    share = np.diff(np.append(np.flatnonzero(np.diff(ordered, prepend=-1)), len(tokens))) / len(tokens)
     return len(tokens), len(text) / len(tokens), float(partial[tokens].mean()), float(-(share * np.log2(share)).sum())
 
 
