@@ -1,16 +1,5 @@
 """Intermediate tables in the session's shared folder."""
 
-from pyspark.sql import DataFrame
+from ledgerline.saved import saved
 
-from ledgerline.session import new_work_folder
-
-
-def saved(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to a new folder under ``spark.checkpoint.dir`` and read it back.
-
-    Later steps then neither repeat the work behind it nor depend on the executors
-    that did it.
-    """
-    path = new_work_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["saved"]
