@@ -3,8 +3,9 @@
 import datetime as dt
 from decimal import Decimal
 
+from ledgerline.operators import balances as bal
 from ledgerline.operators.turnover import turnover_range
-from ledgerline.schemas import BALANCES, EXCHANGE_RATES, POSTINGS
+from ledgerline.schemas import ACCOUNTS, BALANCES, EXCHANGE_RATES, POSTINGS
 
 DAY = dt.date(2018, 1, 9)
 
@@ -25,3 +26,18 @@ def test_turnover_is_dealt_out_by_account_only(spark):
     rows = turnover(spark)
     assert "hashpartitioning(on_date" not in plan(rows) and "hashpartitioning(oper_date#" in plan(rows)
     assert {(r.account_rk, int(r.credit_amount), int(r.debet_amount)) for r in rows.collect()} == {(1, 5, 0), (2, 0, 7), (3, 0, 1)}
+
+
+def test_balance_segments_take_turnover_where_it_lies(spark):
+    versions = [(dt.date(2018, 1, 1), dt.date(2018, 1, 31), rk, str(rk), "А", 34, "643") for rk in (2, 4)]
+    accounts = bal.balance_accounts(spark.createDataFrame(versions, ACCOUNTS.schema))
+    seed = spark.createDataFrame([(2, Decimal(10), Decimal(10))], "account_rk long, balance_out decimal(32,10), balance_out_rub decimal(32,10)")
+    first, last, cut = dt.date(2018, 1, 1), dt.date(2018, 1, 31), dt.date(2018, 1, 20)
+    segments = bal.balance_segments(accounts, seed, turnover(spark), first, last, [cut])
+    assert "hashpartitioning(account_rk#" in plan(segments) and ", start#" not in "".join(
+        line for line in plan(segments).splitlines() if "Exchange hashpartitioning" in line
+    )
+    after = dt.date(2018, 2, 1)
+    assert {(r.account_rk, r.start, r.stop, int(r.balance_out)) for r in segments.collect()} == {
+        (2, first, DAY, 10), (2, DAY, cut, 17), (2, cut, after, 17), (4, first, cut, 0), (4, cut, after, 0),
+    }
