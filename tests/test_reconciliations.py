@@ -81,6 +81,12 @@ def test_a_delivery_without_good_lines_restates_nothing(spark, tmp_path):
     assert reconciliations.f101_restatement(spark, folder).count() == 0
 
 
+def test_corrected_postings_are_not_deduplicated_before_the_turnover_does_it(spark):
+    postings = reconciliations.corrected_tables(half_year.tables(spark, data_dir())).postings()
+    top = postings._jdf.queryExecution().optimizedPlan().toString().splitlines()[0]
+    assert top.startswith("Union")
+
+
 def test_restated_reports_are_those_of_the_corrected_tables(spark):
     changed = reconciliations.f101_restatement(spark, data_dir()).collect()
     tables = half_year.tables(spark, data_dir())
