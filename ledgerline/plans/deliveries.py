@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.money import AMOUNT, MEASURE
-from ledgerline.operators.postings import distinct_postings
 from ledgerline.operators.version_repair import repaired_versions
 from ledgerline.plans import half_year as hy
 from ledgerline.plans import jobs
@@ -132,7 +131,7 @@ def late_posting_recompute(spark: SparkSession, folder: str) -> DataFrame:
     )
     if not affected:
         return wh.balance.read().where(F.col("on_date").between(F.lit(hy.RANGE_START), F.lit(hy.RANGE_END)))
-    combined = distinct_postings(t.postings().unionByName(new))
+    combined = t.postings().select(*POSTINGS.column_names).unionByName(new)
     jobs.replace_turnover_days(wh, combined, t.balances(), t.exchange_rates(), affected)
     return jobs.write_balances(spark, wh, t.accounts(), affected[0], hy.RANGE_END).unionByName(
         wh.balance.read().where(F.col("on_date").between(F.lit(hy.RANGE_START), F.lit(affected[0] - dt.timedelta(days=1))))
