@@ -1,6 +1,7 @@
 import datetime as dt
 from decimal import Decimal
 
+from pyspark.sql import functions as F
 from pyspark.sql.types import _parse_datatype_string
 
 from ledgerline.plans.store import VersionedTable
@@ -22,3 +23,18 @@ def test_streams_that_share_a_marks_table_each_flag_their_late_postings(spark, t
             spark.createDataFrame(values, POSTINGS.schema).coalesce(1).write.mode("append").parquet(landing)
             sp.drain(sp.late_posting_stream(spark, sp.posting_stream(spark, landing), late, marks, 3, checkpoint))
     assert sorted((r.credit_account_rk, r.oper_date.day) for r in late.read().collect()) == [(1, 2), (2, 2)]
+
+
+def test_rows_of_a_micro_batch_are_computed_once(spark, tmp_path):
+    table = sp.balance_sums_table(spark, f"{tmp_path}/sums")
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(account):
+        computed.add(1)
+        return account
+
+    account = F.udf(counted, "long")("id").alias("account_rk")
+    rows = spark.range(7).select(account, *[F.lit(1).cast("decimal(38,10)").alias(c) for c in ("delta", "delta_rub")], F.lit(3).alias("bucket"))
+    sp.upsert_days(table, rows, ["account_rk"], day_col="bucket")
+    assert computed.value == 7
+    assert table.read().count() == 7
