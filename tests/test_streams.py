@@ -38,3 +38,15 @@ def test_rows_of_a_micro_batch_are_computed_once(spark, tmp_path):
     sp.upsert_days(table, rows, ["account_rk"], day_col="bucket")
     assert computed.value == 7
     assert table.read().count() == 7
+
+
+def test_seen_postings_are_kept_on_disk(spark, tmp_path):
+    posting = (dt.date(2018, 1, 5), 1, 2, Decimal(5), Decimal(5))
+    rows = spark.createDataFrame([posting, posting], POSTINGS.schema)
+    for _ in range(2):
+        rows.write.mode("append").parquet(f"{tmp_path}/landing")
+        stream = sp.posting_stream(spark, f"{tmp_path}/landing", files_per_batch=None)
+        sp.drain(sp.dedup_postings(stream, f"{tmp_path}/sink", f"{tmp_path}/checkpoint"))
+    assert spark.read.parquet(f"{tmp_path}/sink").count() == 1
+    state = tmp_path / "checkpoint" / "state"
+    assert list(state.rglob("*.zip")) and not list(state.rglob("*.delta"))
