@@ -85,11 +85,14 @@ class _FileSystem:
 class VersionedTable:
     """A table made of immutable data folders and numbered commit files."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, partition: str | None = None, apart: bool = True):
+        """Partition values have files of their own. If not ``apart``, rows are written in the
+        order they come in, which suits tables that are written for many values at once."""
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.partition = partition
+        self.apart = apart and partition is not None
         self._fs = _FileSystem(spark, self.path)
 
     # -- commits -------------------------------------------------------------
@@ -157,12 +160,12 @@ class VersionedTable:
         two-phase write); readers do not see them until a commit names the folder."""
         folder = f"data/{dt.datetime.now().strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:10]}{key}"
         out = df.select(*self.schema.fieldNames())
-        if self.partition is not None:
+        if self.apart:
             # Rebalance lets AQE cut each partition value into files of the advisory
             # size: a day is neither one huge file nor a file per upstream task.
             out = out.hint("rebalance", self.partition)
-        writer = out.write.mode("errorifexists")
-        if self.partition is not None:
+        writer = out.write.mode("errorifexists").option("compression", "zstd")
+        if self.apart:
             writer = writer.partitionBy(self.partition)
         writer.parquet(f"{self.path}/{folder}")
         return folder

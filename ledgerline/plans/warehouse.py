@@ -24,8 +24,10 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.turnover = VersionedTable(spark, f"{self.root}/dm/account_turnover", TURNOVER_MART.schema, "on_date")
-        self.balance = VersionedTable(spark, f"{self.root}/dm/account_balance", BALANCE_MART.schema, "on_date")
+        # An account's days stay together, as they are computed. They need no further shuffle, and
+        # a balance that stays the same for days packs well.
+        self.turnover = VersionedTable(spark, f"{self.root}/dm/account_turnover", TURNOVER_MART.schema, "on_date", apart=False)
+        self.balance = VersionedTable(spark, f"{self.root}/dm/account_balance", BALANCE_MART.schema, "on_date", apart=False)
         self.report = VersionedTable(spark, f"{self.root}/dm/f101_report", REPORT_MART.schema, "from_date")
         self.audit_log = VersionedTable(spark, f"{self.root}/logs/data_load_logs", AUDIT_LOG.schema)
         self.quarantine = VersionedTable(spark, f"{self.root}/ds/quarantine", QUARANTINE.schema, "extract")

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from ledgerline.operators import balances as bal
 from ledgerline.operators.turnover import turnover_range
+from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import ACCOUNTS, BALANCES, EXCHANGE_RATES, POSTINGS
 
 DAY = dt.date(2018, 1, 9)
@@ -41,3 +42,13 @@ def test_balance_segments_take_turnover_where_it_lies(spark):
     assert {(r.account_rk, r.start, r.stop, int(r.balance_out)) for r in segments.collect()} == {
         (2, first, DAY, 10), (2, DAY, cut, 17), (2, cut, after, 17), (4, first, cut, 0), (4, cut, after, 0),
     }
+
+
+def test_daily_marts_keep_the_days_of_an_account_together(spark, tmp_path):
+    wh = Warehouse(spark, str(tmp_path))
+    days = [dt.date(2018, 1, d) for d in range(1, 31)]
+    balances = spark.createDataFrame([(d, 7, 34, Decimal(1), Decimal(1)) for d in days], wh.balance.schema).coalesce(1)
+    wh.balance.replace_parts(balances, days)
+    assert len(list((tmp_path / "dm" / "account_balance" / "data").rglob("*.parquet"))) == 1
+    wh.balance.replace_parts(balances.where(balances.on_date == days[3]), days[3:5])
+    assert sorted(r.on_date for r in wh.balance.read().collect()) == days[:4] + days[5:]
