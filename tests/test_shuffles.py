@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerline.operators import balances as bal
+from ledgerline.operators.analytics import valued_postings
 from ledgerline.operators.turnover import turnover_range
 from ledgerline.plans.warehouse import Warehouse
 from ledgerline.schemas import ACCOUNTS, BALANCES, EXCHANGE_RATES, POSTINGS
@@ -52,3 +53,16 @@ def test_daily_marts_keep_the_days_of_an_account_together(spark, tmp_path):
     assert len(list((tmp_path / "dm" / "account_balance" / "data").rglob("*.parquet"))) == 1
     wh.balance.replace_parts(balances.where(balances.on_date == days[3]), days[3:5])
     assert sorted(r.on_date for r in wh.balance.read().collect()) == days[:4] + days[5:]
+
+
+def test_postings_are_read_once_to_value_both_legs(spark):
+    end = dt.date(2018, 1, 31)
+    versions = [(dt.date(2018, 1, 1), dt.date(2018, 1, 8), 1, "40817", "А", 34, "643"), (DAY, end, 1, "40820", "А", 35, "978"), (DAY, end, 2, "30102", "А", 34, "643")]
+    rates = spark.createDataFrame([(dt.date(2018, 1, 1), end, 35, Decimal(70), "978")], EXCHANGE_RATES.schema)
+    one, other = (DAY, 2, 1, Decimal(5), Decimal(7)), (dt.date(2018, 1, 8), 9, 1, None, Decimal(3))
+    postings = spark.createDataFrame([one, one, other], POSTINGS.schema)
+    valued = valued_postings(postings, spark.createDataFrame(versions, ACCOUNTS.schema), rates)
+    assert plan(valued).count("Scan ExistingRDD[oper_date") == 1
+    assert {(r.oper_date, r.d_account_number, r.c_account_number, r.d_amount_rub, r.c_amount_rub) for r in valued.collect()} == {
+        (DAY, "40820", "30102", Decimal(490), Decimal(5)), (dt.date(2018, 1, 8), "40817", None, Decimal(3), None),
+    }
